@@ -142,7 +142,15 @@ def session_features(rows: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN) -> D
     copies of one event and count once.  Output: one row per (point, seq)
     with ``point`` and every column any point reports.
     """
-    j = with_previous(rows, chunk_span)
+    return features_from_previous(with_previous(rows, chunk_span))
+
+
+def features_from_previous(j: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The feature projection over rows that carry their previous-row values.
+
+    Shared by the batch engine (:func:`with_previous`) and the streaming
+    state function, so both compute every feature with the same expressions.
+    """
     has_prev = F.col("has_prev")
 
     def prev(c: str) -> Column:
@@ -179,7 +187,7 @@ def session_features(rows: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN) -> D
     err = F.col("distance_moved") - F.col("distance")
     out += [err.alias("distance_error"), F.abs(err).alias("distance_error_absolute"),
             C.ratio_or_zero("distance_moved", "distance").alias("distance_error_ratio")]
-    return j.select(*out)
+    return j.select(*out, *extra)
 
 
 def point_features(telemetry: DataFrame, point: int, chunk_span: int = DEFAULT_CHUNK_SPAN,
