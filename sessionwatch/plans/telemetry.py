@@ -14,7 +14,8 @@ from sessionwatch.operators.features import (
     FEATURE_TABLE_COLUMNS, FEATURE_TYPES, POINT_COLUMNS, point_features,
 )
 from sessionwatch.session import output_path
-from sessionwatch.sources import read_session_map, read_telemetry
+from sessionwatch.sources import read_log_lines, read_session_map, read_telemetry
+from sessionwatch.sources.logs import VALID_COLUMNS, parse_log_lines, quarantine, typed_rows
 from sessionwatch.sources.sinks import write_table
 
 
@@ -128,3 +129,20 @@ def scenario_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = point_features(read_telemetry(spark, data_dir), 2)
     labels = ev.session_labels(read_session_map(spark, data_dir))
     return A.scenario_feature_profile(feats, labels)
+
+
+def ingest_telemetry_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse raw log lines into typed telemetry; quarantine invalid lines.
+
+    Valid rows are written partitioned by point and invalid lines (with the
+    first failed check) to a quarantine table; both writes replace earlier
+    runs, so rerunning over the same files adds no rows.
+    """
+    parsed = parse_log_lines(read_log_lines(spark, data_dir)).persist()
+    try:
+        write_table(quarantine(parsed), output_path(spark, "log_quarantine"))
+        path = output_path(spark, "telemetry_ingested")
+        write_table(typed_rows(parsed), path, partition_by=["point"], dynamic=False)
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(path).select(*VALID_COLUMNS)

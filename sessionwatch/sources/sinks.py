@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
+                mode: str = "overwrite", dynamic: bool = True) -> None:
     """Write ``df`` as Parquet, replacing an earlier run unless mode says otherwise.
 
     With ``partition_by`` and overwrite mode only the partitions present in
@@ -15,7 +15,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     """
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", dynamic and "dynamic" or "static")
     writer.parquet(path)
 
 
