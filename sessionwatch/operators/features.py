@@ -96,32 +96,32 @@ def with_previous(rows: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN) -> Data
     inner = df.select("*", F.row_number().over(w).alias("_rn"),
                       *[F.lag(c).over(w).alias(_prev(c)) for c in lagged])
 
-    # Per chunk: its last row, its first logged position and its first stack
-    # pointer; then, over the few chunks of a session, what each chunk
-    # inherits from the ones before it.
-    last = F.struct(*[F.col(c) for c in lagged])
+    # One aggregation per (chunk, parent): the parent's row count and the
+    # chunk's last row, first logged position and first stack pointer (as
+    # structs led by seq, so min/max over them pick by seq).  Parent totals
+    # over the whole session are summed from these partial counts, then each
+    # chunk's summary is folded from its few parent rows.
+    last = F.struct(F.col("seq"), *[F.col(c) for c in lagged])
     xy_seq = F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.col("seq"))
-    summary = df.groupBy(*KEY).agg(
+    per_parent = df.groupBy(*KEY, "parent_id").agg(
+        F.count(F.lit(1)).alias("_n"),
         F.max_by(last, F.col("seq")).alias("_last"),
-        F.min_by(F.struct("x", "y"), xy_seq).alias("_first_xy"),
-        F.min_by(F.col("stack_pointer"), F.col("seq")).alias("_first_sp"))
+        F.min_by(F.struct("seq", "x", "y"), xy_seq).alias("_first_xy"),
+        F.min_by(F.struct("seq", "stack_pointer"), F.col("seq")).alias("_first_sp"))
+    totals = per_parent.groupBy("point", "sessionID", "parent_id").agg(F.sum("_n").alias("_siblings"))
+    summary = per_parent.join(totals, ["point", "sessionID", "parent_id"]).groupBy(*KEY).agg(
+        F.max("_last").alias("_last"),
+        F.min("_first_xy").alias("_first_xy"),
+        F.min("_first_sp").alias("_first_sp"),
+        F.map_from_entries(F.collect_list(F.struct("parent_id", "_siblings"))).alias("_parents"))
     wc = Window.partitionBy("point", "sessionID").orderBy("chunk")
     whole = wc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carry = summary.select(
         *KEY,
         F.lag("_last").over(wc).alias("_carry"),
         F.first("_first_xy", ignorenulls=True).over(whole).alias("_start"),
-        F.first("_first_sp").over(whole).alias("first_sp"))
-
-    # Parent counts over the whole session, pre-aggregated per chunk before
-    # the shuffle, then attached to the chunks that reference each parent.
-    per_chunk_parent = df.groupBy(*KEY, "parent_id").agg(F.count(F.lit(1)).alias("_n"))
-    parent_total = per_chunk_parent.groupBy("point", "sessionID", "parent_id").agg(
-        F.sum("_n").alias("_siblings"))
-    parents = (per_chunk_parent.join(parent_total, ["point", "sessionID", "parent_id"])
-               .groupBy(*KEY).agg(F.map_from_entries(F.collect_list(
-                   F.struct("parent_id", "_siblings"))).alias("_parents")))
-    carry = carry.join(parents, KEY)
+        F.first("_first_sp").over(whole).getField("stack_pointer").alias("first_sp"),
+        "_parents")
 
     j = inner.join(carry, KEY)
     first_in_chunk = F.col("_rn") == 1
