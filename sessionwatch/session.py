@@ -74,20 +74,32 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (as ``--py-files`` would).
 
     Jobs that run Python on executors (pandas UDFs, grouped maps, streaming
-    state functions) call this first.  The package is zipped once per
-    application and handed to Spark, which distributes it to every executor.
+    state functions) call this first.  The package is zipped in memory once
+    per application, written to the shared work folder through the Hadoop
+    file system API, and handed to Spark, which distributes it to executors.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
+    import hashlib
+    import io
     import zipfile
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="sessionwatch-pkg-"), "sessionwatch.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in sorted(os.walk(pkg_dir)):
+            for name in sorted(files):
+                if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(target)
+    data = buf.getvalue()
+    digest = hashlib.sha1(data).hexdigest()[:12]
+    jvm = sc._jvm
+    target = jvm.org.apache.hadoop.fs.Path(os.path.join(work_root(spark), "packages", f"sessionwatch-{digest}.zip"))
+    fs = target.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        out = fs.create(target, True)
+        out.write(bytearray(data))
+        out.close()
+    sc.addPyFile(target.toString())
     _SHIPPED.add(sc.applicationId)
