@@ -166,3 +166,35 @@ def test_classify_numbers(spark):
     got = [r["status"] for r in K.classify_lines(df).orderBy("line_no").collect()]
     assert got == ["invalid", "invalid", "invalid", "ok", "ignored", "invalid", "blank", "ignored", "ok", "invalid"]
     assert math.isclose(K.classify_lines(df).where("line_no = 3").first()["distance"], 0.5)
+
+
+def test_integrity_check_names_first_failure(spark):
+    from sessionwatch.operators.integrity import integrity
+    from sessionwatch.operators.training import activations, init_params
+
+    # Made-up detectors: 1 is sound, 2 lists an unscaled input first, 3 lacks
+    # a layer, 4 has a bad activation, 5 has no meta row.
+    def layers_rows(model, d, drop=None, act=None):
+        params, acts = init_params(d, 1), activations(6)
+        rows = []
+        for i in range(6):
+            if drop == i + 1:
+                continue
+            a = act if (act and i == 0) else acts[i]
+            rows.append((model, i + 1, params[2 * i].tolist(), params[2 * i + 1].tolist(), a))
+        return rows
+
+    feats, layers, meta = [], [], []
+    for m in (1, 2, 3, 4, 5):
+        for pos in range(3):
+            scaled = pos < 2 if m != 2 else pos > 0
+            feats.append((m, pos, f"c{pos} ", scaled, 0.0 if scaled else None, 1.0 if scaled else None))
+        layers += layers_rows(m, 3, drop=4 if m == 3 else None, act="relu" if m == 4 else None)
+        if m != 5:
+            meta.append((m, m, 0.5, 0.95, 1, 3))
+    got = {r["model"]: (r["ok"], r["problem"], r["layers"]) for r in integrity(
+        spark.createDataFrame(feats, schemas.DETECTOR_FEATURES),
+        spark.createDataFrame(layers, schemas.DETECTOR_LAYERS),
+        spark.createDataFrame(meta, schemas.DETECTOR_META)).collect()}
+    assert got == {1: (True, None, 6), 2: (False, "order", 6), 3: (False, "layers", 5),
+                   4: (False, "activation", 6), 5: (False, "meta", 6)}
