@@ -1,0 +1,2 @@
+"""Relational building blocks: features, order statistics, evaluation, splits,
+scaling, the scoring network, training, script interpretation and audits."""

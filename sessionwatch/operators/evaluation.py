@@ -303,3 +303,32 @@ __all__ = [
     "daily_flag_rate", "map_fanout_sessions", "unlabelled_sessions", "score_coverage", "apply_thresholds",
     "null_safe_join",
 ]
+
+
+def threshold_sweep(labelled: DataFrame) -> DataFrame:
+    """Precision and recall per model if each distinct finite score were the threshold.
+
+    A row is flagged when its score is strictly above the threshold.  Distinct
+    scores are ranked from the top with the distributed ordering, and the
+    positives and negatives above each threshold are chunked running totals,
+    so a model holding a third of all rows is still spread over many tasks.
+    """
+    from sessionwatch.operators.commands import running_total
+
+    rows = labelled.where(is_finite("anomalyScore"))
+    per_score = rows.groupBy("model", F.col("anomalyScore").alias("threshold")).agg(
+        F.count_if(F.col("true_anomaly") == 1).alias("_p"),
+        F.count_if(F.col("true_anomaly") == 0).alias("_n"))
+    ranked = ordered_index(per_score, ["model"], [F.col("threshold").desc()], name="_pos")
+    ranked = ranked.withColumn("_g", F.col("model").cast("string"))
+    cum = running_total(running_total(ranked, "_g", "_pos", "_p", "_cp"), "_g", "_pos", "_n", "_cn")
+    totals = per_score.groupBy("model").agg(F.sum("_p").alias("_tp_all"))
+    out = cum.join(totals, "model").select(
+        "model", "threshold",
+        (F.col("_cp") - F.col("_p")).cast("long").alias("tp"),
+        (F.col("_cn") - F.col("_n")).cast("long").alias("fp"),
+        F.col("_tp_all").cast("long").alias("positives"))
+    return (out.withColumn("flagged", F.col("tp") + F.col("fp"))
+            .withColumn("precision", ratio_or_zero("tp", "flagged"))
+            .withColumn("recall", ratio_or_zero("tp", "positives"))
+            .select("model", "threshold", "flagged", "tp", "fp", "precision", "recall"))

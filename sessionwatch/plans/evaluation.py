@@ -146,3 +146,8 @@ def score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and session: scored moves, logged moves, matches and orphans."""
     moves = at_point(read_telemetry(spark, data_dir), 2).select("sessionID", "current_id")
     return ev.score_coverage(read_scores(spark, data_dir), moves)
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, precision and recall at every distinct stored score as threshold."""
+    return ev.threshold_sweep(_labelled(spark, data_dir))

@@ -211,3 +211,18 @@ SELECT j.model, j.sessionID, scored, coalesce(moves, 0) AS moves, matched,
        coalesce(moves, 0) - matched AS unscored, scored - matched AS orphan_scores
 FROM j LEFT JOIN sm ON j.sessionID = sm.sessionID
 """
+
+THRESHOLD_SWEEP_SQL = LABELS_CTE + """,
+p AS (SELECT model, anomalyScore AS threshold,
+             count(*) FILTER (WHERE true_anomaly = 1) AS np, count(*) FILTER (WHERE true_anomaly = 0) AS nn
+      FROM l WHERE isfinite(anomalyScore) GROUP BY model, anomalyScore),
+c AS (SELECT model, threshold,
+             sum(np) OVER (PARTITION BY model ORDER BY threshold DESC) - np AS tp,
+             sum(nn) OVER (PARTITION BY model ORDER BY threshold DESC) - nn AS fp,
+             sum(np) OVER (PARTITION BY model) AS positives
+      FROM p)
+SELECT model, threshold, (tp + fp)::BIGINT AS flagged, tp::BIGINT AS tp, fp::BIGINT AS fp,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+       CASE WHEN positives = 0 THEN 0.0 ELSE tp / positives END AS recall
+FROM c
+"""
