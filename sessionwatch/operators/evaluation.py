@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionwatch.functions.columns import flag, is_finite, ratio_or_zero, scenario_parts, true_anomaly
+from sessionwatch.functions.columns import (
+    flag, is_finite, ratio_or_zero, scenario_parts, session_start, true_anomaly,
+)
+from sessionwatch.operators.commands import running_total
 from sessionwatch.operators.ordered import exact_quantiles, null_safe_join, ordered_index
 from sessionwatch.schemas import BENIGN_CLASSES
 
@@ -296,15 +299,6 @@ def apply_thresholds(meta: DataFrame, thresholds: DataFrame, q: float = 0.95) ->
         F.coalesce(~new_threshold.eqNullSafe(F.col("threshold")), F.lit(False)).alias("changed"))
 
 
-__all__ = [
-    "session_labels", "distinct_scores", "labelled_scores", "scenario_summary", "confusion_counts",
-    "metrics_from_counts", "recall_by_scenario", "evaluation_report", "score_summary", "ranked_scores",
-    "reflag_scores", "roc_auc", "benign_score_threshold", "approx_score_quantiles", "session_risk",
-    "daily_flag_rate", "map_fanout_sessions", "unlabelled_sessions", "score_coverage", "apply_thresholds",
-    "null_safe_join",
-]
-
-
 def threshold_sweep(labelled: DataFrame) -> DataFrame:
     """Precision and recall per model if each distinct finite score were the threshold.
 
@@ -313,8 +307,6 @@ def threshold_sweep(labelled: DataFrame) -> DataFrame:
     positives and negatives above each threshold are chunked running totals,
     so a model holding a third of all rows is still spread over many tasks.
     """
-    from sessionwatch.operators.commands import running_total
-
     rows = labelled.where(is_finite("anomalyScore"))
     per_score = rows.groupBy("model", F.col("anomalyScore").alias("threshold")).agg(
         F.count_if(F.col("true_anomaly") == 1).alias("_p"),
@@ -332,3 +324,40 @@ def threshold_sweep(labelled: DataFrame) -> DataFrame:
             .withColumn("precision", ratio_or_zero("tp", "flagged"))
             .withColumn("recall", ratio_or_zero("tp", "positives"))
             .select("model", "threshold", "flagged", "tp", "fp", "precision", "recall"))
+
+
+def detector_drift(labelled: DataFrame, meta: DataFrame) -> DataFrame:
+    """Per model and week of session start, benign score levels against the threshold.
+
+    A detector is calibrated so that about 5% of benign commands score above
+    its threshold.  Per (model, week) this reports benign sessions and
+    commands, the mean finite score, the stored threshold, the mean as a
+    multiple of the threshold and the percent of benign commands above it;
+    a rise in either is drift.  A score row joined to several benign map rows
+    counts once; sessions whose id carries no start time are left out.  Two
+    aggregations over the scores and a join with one meta row per model.
+    """
+    week = F.date_trunc("week", session_start("sessionID")).cast("date")
+    benign = (labelled.where(F.col("true_anomaly") == 0).select(*SCORE_COLUMNS).distinct()
+              .withColumn("week", week).where(F.col("week").isNotNull()))
+    thresholds = meta.groupBy("model").agg(F.max("threshold").alias("threshold"))
+    rows = benign.join(thresholds, "model", "left")
+    above = flag("anomalyScore", F.col("threshold")).cast("double")
+    per = rows.groupBy("model", "week").agg(
+        F.count_distinct("sessionID").alias("sessions"),
+        F.count(F.lit(1)).alias("commands"),
+        F.avg(_finite_score()).alias("mean_score"),
+        F.max("threshold").alias("threshold"),
+        (F.avg(F.when(F.col("threshold").isNotNull(), above)) * 100.0).alias("above_threshold_pct"))
+    ratio = F.when(F.col("threshold") > 0, F.col("mean_score") / F.col("threshold"))
+    return per.select("model", "week", "sessions", "commands", "mean_score", "threshold",
+                      ratio.alias("mean_to_threshold"), "above_threshold_pct")
+
+
+__all__ = [
+    "session_labels", "distinct_scores", "labelled_scores", "scenario_summary", "confusion_counts",
+    "metrics_from_counts", "recall_by_scenario", "evaluation_report", "score_summary", "ranked_scores",
+    "reflag_scores", "roc_auc", "benign_score_threshold", "approx_score_quantiles", "session_risk",
+    "daily_flag_rate", "map_fanout_sessions", "unlabelled_sessions", "score_coverage", "apply_thresholds",
+    "null_safe_join", "threshold_sweep", "detector_drift",
+]

@@ -151,3 +151,8 @@ def score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, precision and recall at every distinct stored score as threshold."""
     return ev.threshold_sweep(_labelled(spark, data_dir))
+
+
+def detector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and week, benign-session scores against the stored threshold."""
+    return ev.detector_drift(_labelled(spark, data_dir), read_table(spark, data_dir, "detector_meta"))

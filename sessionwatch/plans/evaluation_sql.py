@@ -226,3 +226,21 @@ SELECT model, threshold, (tp + fp)::BIGINT AS flagged, tp::BIGINT AS tp, fp::BIG
        CASE WHEN positives = 0 THEN 0.0 ELSE tp / positives END AS recall
 FROM c
 """
+
+DETECTOR_DRIFT_SQL = LABELS_CTE + """,
+b AS (SELECT DISTINCT model, sessionID, command_id, distance, direction, anomalyScore, isAnomaly
+      FROM l WHERE true_anomaly = 0),
+w AS (SELECT *, date_trunc('week', try_strptime(substr(sessionID, 5, 15), '%Y%m%d-%H%M%S'))::DATE AS week
+      FROM b WHERE regexp_full_match(sessionID, 'CLI-[0-9]{8}-[0-9]{6}')),
+t AS (SELECT model, max(threshold) AS threshold FROM detector_meta GROUP BY model),
+per AS (SELECT w.model, week, count(DISTINCT sessionID) AS sessions, count(*) AS commands,
+               avg(CASE WHEN isfinite(anomalyScore) THEN anomalyScore END) AS mean_score,
+               max(t.threshold) AS threshold,
+               100.0 * avg(CASE WHEN t.threshold IS NULL THEN NULL
+                                WHEN NOT isnan(anomalyScore) AND anomalyScore > t.threshold THEN 1.0
+                                ELSE 0.0 END) AS above_threshold_pct
+        FROM w LEFT JOIN t ON w.model = t.model WHERE week IS NOT NULL GROUP BY w.model, week)
+SELECT model, week, sessions, commands, mean_score, threshold,
+       CASE WHEN threshold > 0 THEN mean_score / threshold END AS mean_to_threshold, above_threshold_pct
+FROM per
+"""
