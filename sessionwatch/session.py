@@ -10,9 +10,15 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: adaptive execution (runtime coalescing,
 # broadcast conversion after measuring a stage, skew-join splitting), a UTC
 # session zone so wall-clock text parses without shifting, and no web UI.
+# Coalescing keeps at least one partition per core down to 256 KB per
+# partition: the feature and scoring stages are CPU-bound, and the 1 MB
+# floor folded a whole small stage into one task.  Large stages still size
+# their partitions by the advisory target.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
