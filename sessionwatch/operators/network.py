@@ -91,18 +91,24 @@ def score_column(spark: SparkSession, networks: dict[int, list[Layer]], model_co
         nets = {m: [Layer(w, b, a) for w, b, a in ls] for m, ls in bc.value.items()}
         out = np.full(len(models), np.nan)
         valid = np.zeros(len(models), dtype=bool)
-        for m in pd.unique(models):
-            idx = np.flatnonzero((models == m).to_numpy())
-            vecs = vectors.iloc[idx]
-            ok = np.array([v is not None and len(v) > 0 and all(x is not None for x in v) for v in vecs])
-            if not ok.any() or m not in nets:
+        model_ids = models.to_numpy()
+        present = ~vectors.isna().to_numpy()
+        vals = vectors.to_numpy()
+        for m in pd.unique(model_ids):
+            if m not in nets:
                 continue
-            sel = idx[ok]
-            x = np.stack([np.asarray(v, dtype=np.float64) for v in vectors.iloc[sel]])
+            d = nets[m][0].weights.shape[1]
+            idx = np.flatnonzero((model_ids == m) & present)
+            # Arrow hands over each vector as a float array with NaN for a
+            # null entry, so one finiteness test covers null and non-finite.
+            idx = idx[np.fromiter((len(vals[i]) == d for i in idx), dtype=bool, count=len(idx))]
+            if len(idx) == 0:
+                continue
+            x = np.vstack(vals[idx]).astype(np.float64)
             finite = np.isfinite(x).all(axis=1)
             if finite.any():
-                out[sel[finite]] = reconstruction_error(nets[m], x[finite])
-                valid[sel[finite]] = True
+                out[idx[finite]] = reconstruction_error(nets[m], x[finite])
+                valid[idx[finite]] = True
         res = pd.Series(out)
         res[~valid] = None
         return res
