@@ -21,8 +21,9 @@ grouped by (point, session, chunk) with chunk = seq div ``chunk_span``; the
 window runs inside each chunk, and the values that cross a chunk border (the
 previous chunk's last row, the session's first values, parent counts) come
 from a small per-chunk summary that is joined back on the same key.  The
-big side is shuffled exactly once, and no task holds more than one chunk of
-one session.
+rows are shuffled once by (point, session, chunk); the summary is
+aggregated from a second, narrower read of the same rows, and no task holds
+more than one chunk of one session.
 """
 
 from __future__ import annotations
@@ -108,8 +109,10 @@ def with_previous(rows: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN) -> Data
         F.max_by(last, F.col("seq")).alias("_last"),
         F.min_by(F.struct("seq", "x", "y"), xy_seq).alias("_first_xy"),
         F.min_by(F.struct("seq", "stack_pointer"), F.col("seq")).alias("_first_sp"))
-    totals = per_parent.groupBy("point", "sessionID", "parent_id").agg(F.sum("_n").alias("_siblings"))
-    summary = per_parent.join(totals, ["point", "sessionID", "parent_id"]).groupBy(*KEY).agg(
+    # The parent's total over all chunks is a window over the per-parent
+    # rows: reading per_parent once keeps the source to one scan per branch.
+    parent = Window.partitionBy("point", "sessionID", "parent_id")
+    summary = per_parent.withColumn("_siblings", F.sum("_n").over(parent)).groupBy(*KEY).agg(
         F.max("_last").alias("_last"),
         F.min("_first_xy").alias("_first_xy"),
         F.min("_first_sp").alias("_first_sp"),
