@@ -9,6 +9,7 @@ Texts are cut into pre-tokens first, and each distinct one is encoded once.
 from __future__ import annotations
 
 import base64
+import os
 import struct
 from collections.abc import Iterator
 from itertools import chain, islice
@@ -24,6 +25,11 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 CACHED = 400_000
 
 
+def rank_file(tokenizer_dir: str | None = None) -> str:
+    """The multilingual rank file in the given folder, or in the one that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def read_ranks(path: str) -> list[bytes]:
     """The vocabulary in rank order, from a local file of base64 token and rank in each line."""
     with open(path) as lines:

@@ -63,7 +63,8 @@ def rows_near(df: DataFrame, ids: DataFrame, key: str = "doc_id", slots: int = 1
 
 def rows_without(df: DataFrame, ids: DataFrame, key: str = "doc_id", slots: int = 1 << 24) -> DataFrame:
     """Rows of ``df`` whose ``key`` is not in ``ids``; only rows near an id are shuffled."""
+    ids = saved(ids.select(key).distinct(), "dropped")
     marks = _marks(ids, key, slots)
     clear = _marked(df, marks, key, slots, "left_anti")
-    near = _marked(df, marks, key, slots, "left_semi").join(ids.select(key).distinct(), key, "left_anti")
+    near = _marked(df, marks, key, slots, "left_semi").join(ids, key, "left_anti")
     return clear.unionByName(near.select(df.columns))

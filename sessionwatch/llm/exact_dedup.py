@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .common import rows_near, saved
+from .common import rows_near, rows_without, saved
 
 MESSAGE = "message long, owner long, count long, low_bits int, unary binary, low binary, ids array<long>"
 
@@ -147,3 +147,15 @@ def duplicate_groups(docs: DataFrame, owner_load: int = 1 << 22, spare_bits: int
     keep = F.coalesce("keep_id", "doc_id")
     return out.select("doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
                       F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256")
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """The documents that stay, as they are; of rows that repeat doc_id and text, one stays."""
+    groups = saved(duplicate_groups(docs), "duplicates")
+    kept = rows_without(docs, groups.where("not kept"))
+    repeated = groups.where("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    repeated = saved(repeated.select("doc_id"), "repeated-rows")
+    if repeated.isEmpty():
+        return kept
+    again = rows_near(kept, repeated).join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return rows_without(kept, repeated).unionByName(again.select(docs.columns))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, exact_dedup, mixing, sharding
-from .common import documents
+from . import byte_bpe, exact_dedup, language, mixing, neighbours, quality, repeats, sharding, similarity, surrogates
+from .common import documents, saved
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +30,60 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Byte-level BPE ids of every document and the bytes they decode to, as digests."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    tokens = byte_bpe.read_ranks(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
+    tokens = byte_bpe.read_ranks(byte_bpe.rank_file(tokenizer_dir))
     coded = byte_bpe.decode(byte_bpe.encode(documents(spark, data_dir), tokens), tokens)
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class and number of links of every document, by shared runs of five words."""
+    return similarity.similar_groups(documents(spark, data_dir))
+
+
+def _held_out() -> Column:
+    """A fixed quarter of the documents, by id, that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by a model that learns from three quarters of them."""
+    docs = documents(spark, data_dir)
+    model = language.train(docs.where(~_held_out()))
+    return language.identify(docs, model).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones of three quarters of them."""
+    docs = documents(spark, data_dir)
+    labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet")).select("doc_id", "quality")
+    learned = docs.where(~_held_out()).select("doc_id", "text").join(labels, "doc_id")
+    model = quality.train(learned.select("text", (F.col("quality") == 1).alias("good")))
+    return quality.score(docs, model).select("doc_id", _held_out().alias("held_out"), "score",
+                                             (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors by cosine of every fiftieth one."""
+    vectors = spark.read.parquet(os.path.join(data_dir, "embeddings.parquet"))
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the bytes of passages of 400 bytes that occur elsewhere too."""
+    docs = documents(spark, data_dir)
+    found = saved(repeats.repeated_spans(docs), "repeated-spans")
+    cut = repeats.without_spans(docs, found).select(
+        "doc_id", F.size("spans").cast("long").alias("_spans"), F.sha2("kept", 256).alias("_kept"),
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"]).alias("_removed"))
+    text = F.coalesce("text", F.lit(""))
+    whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("_whole"))
+    return whole.join(cut, "doc_id", "left").select(
+        "doc_id", "n_bytes", F.coalesce("_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("_spans", F.lit(0)).alias("n_spans"), F.coalesce("_kept", "_whole").alias("kept_sha256"))
+
+
+def private_surrogates(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
+    """Every document with personal data replaced by surrogates."""
+    return surrogates.replace_entities(documents(spark, data_dir), key)
