@@ -144,10 +144,10 @@ def approx_latency_percentiles(telemetry: DataFrame, accuracy: int = 10000) -> D
                     F.col("_p")[2].alias("p99")))
 
 
-def approx_daily_sessions(telemetry: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_daily_sessions(telemetry: DataFrame, lg_k: int = 14) -> DataFrame:
     """Distinct sessions per (point, day) from mergeable HLL sketches.
 
-    Sketches of 2^lg_k buckets stay a few KB however many sessions there are,
+    Sketches of 2^lg_k buckets stay within 16 KB however many sessions there are,
     and can be merged across days or points later; small cardinalities are
     held as exact coupon lists, so small counts come out exact.
     """

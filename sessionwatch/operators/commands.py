@@ -226,14 +226,14 @@ def unscored_commands(lineage: DataFrame) -> DataFrame:
             .groupBy("class", "status", "verb").agg(F.count(F.lit(1)).alias("commands")))
 
 
-def load_issues(classified: DataFrame, max_rounds: int = 64) -> DataFrame:
+def load_issues(classified: DataFrame) -> DataFrame:
     """Load lines pointing at a missing file, at their own file, or into a cycle.
 
     A load from file p to file t is on a cycle when t reaches p through ok
     loads.  Reachability is found by joining a frontier of (load line, file)
     pairs with the load edges until no new file is reached; each round is
-    checkpointed.  ``max_rounds`` only bounds a runaway loop: the frontier
-    empties after at most as many rounds as the longest load chain.
+    checkpointed.  No pair is visited twice, so the frontier runs empty after as
+    many rounds as the longest load chain has files.
     """
     loads = classified.where((F.col("verb") == "load") & (F.col("status") == "ok")).select(
         "path", "line_no", "target")
@@ -248,7 +248,7 @@ def load_issues(classified: DataFrame, max_rounds: int = 64) -> DataFrame:
     frontier = cand.select("path", "line_no", F.col("target").alias("_node")).distinct()
     visited = frontier
     cyclic = None
-    for _ in range(max_rounds):
+    while True:
         hit = frontier.where(F.col("_node") == F.col("path")).select("path", "line_no")
         cyclic = hit if cyclic is None else cyclic.unionByName(hit)
         nxt = (frontier.where(F.col("_node") != F.col("path"))

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionwatch.functions.columns import (
-    flag, is_finite, ratio_or_zero, scenario_parts, session_start, true_anomaly,
+    event_time, flag, is_finite, ratio_or_zero, scenario_parts, session_start, true_anomaly,
 )
 from sessionwatch.operators.commands import running_total
-from sessionwatch.operators.ordered import exact_quantiles, null_safe_join, ordered_index
+from sessionwatch.operators.ordered import exact_quantiles, null_safe_join, ordered_index, ordered_total
 from sessionwatch.schemas import BENIGN_CLASSES
 
 SCORE_COLUMNS = ["model", "sessionID", "command_id", "distance", "direction", "anomalyScore", "isAnomaly"]
@@ -164,16 +164,15 @@ def roc_auc(labelled: DataFrame) -> DataFrame:
     """
     rows = labelled.where(~F.isnan("anomalyScore") & F.col("anomalyScore").isNotNull()).select(
         "model", "anomalyScore", "true_anomaly")
-    ranked = ordered_index(rows, ["model"], [F.col("anomalyScore")], name="_pos")
-    ties = ranked.groupBy("model", "anomalyScore").agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_c"),
-        F.count_if(F.col("true_anomaly") == 1).alias("_p"))
-    avg_rank = F.col("_first") + (F.col("_c") - 1) / 2.0
+    ties = rows.groupBy("model", "anomalyScore").agg(
+        F.count(F.lit(1)).alias("_c"), F.count_if(F.col("true_anomaly") == 1).alias("_p"))
+    ties = ordered_total(ties, ["model"], [F.col("anomalyScore")], "_c", "_end")
+    avg_rank = F.col("_end") - (F.col("_c") - 1) / 2.0
     per_model = ties.groupBy("model").agg(
         F.sum(F.col("_p") * avg_rank).alias("_rank_sum"),
         F.sum("_p").alias("positives"),
         (F.sum("_c") - F.sum("_p")).alias("negatives"))
-    p, n = F.col("positives"), F.col("negatives")
+    p, n = F.col("positives").cast("double"), F.col("negatives").cast("double")
     auc = F.when((p > 0) & (n > 0), (F.col("_rank_sum") - p * (p + 1) / 2.0) / (p * n))
     return per_model.select("model", p.cast("long").alias("positives"), n.cast("long").alias("negatives"),
                             auc.alias("auc"))
@@ -361,3 +360,25 @@ __all__ = [
     "daily_flag_rate", "map_fanout_sessions", "unlabelled_sessions", "score_coverage", "apply_thresholds",
     "null_safe_join", "threshold_sweep", "detector_drift",
 ]
+
+
+def time_to_first_flag(scores: DataFrame, labels: DataFrame, moves: DataFrame) -> DataFrame:
+    """Per model and hostile session, its first flagged command and how long that took.
+
+    ``moves`` has sessionID, current_id and timestamp of after-call events.
+    Commands are counted once however often they were scored.  Sessions that
+    were never flagged stay in, with nulls.
+    """
+    keys = ["model", "sessionID"]
+    hostile = labels.where(F.col("true_anomaly") == 1).select("sessionID").distinct()
+    commands = (scores.join(hostile, "sessionID", "left_semi")
+                .groupBy(*keys, "command_id").agg(F.max(_flagged()).alias("_flag")))
+    first = commands.groupBy(*keys).agg(F.min(F.when(F.col("_flag") == 1, F.col("command_id"))).alias("first_flag_id"))
+    earlier = (commands.join(first.where(F.col("first_flag_id").isNotNull()), keys)
+               .groupBy(*keys).agg(F.count_if(F.col("command_id") < F.col("first_flag_id")).alias("commands_before")))
+    flagged = first.select("sessionID", F.col("first_flag_id").alias("current_id")).distinct()
+    times = (moves.join(flagged, ["sessionID", "current_id"], "left_semi")
+             .groupBy("sessionID", F.col("current_id").alias("first_flag_id")).agg(F.min(event_time("timestamp")).alias("_at")))
+    seconds = F.unix_timestamp("_at") - F.unix_timestamp(session_start("sessionID"))
+    return (first.join(earlier, keys, "left").join(times, ["sessionID", "first_flag_id"], "left")
+            .select("model", "sessionID", "first_flag_id", "commands_before", seconds.alias("seconds")))

@@ -3,10 +3,10 @@
 A window ``partitionBy(group).orderBy(v)`` sends every row of a group to a
 single task; when one model or one day holds a third of all rows that task
 becomes the job.  Here rows are range-partitioned on (group, order), which
-splits a hot group across many partitions, then each row's position inside
-its group is its position inside its partition plus the row counts of the
-earlier partitions of the same group.  Only the per-partition counts (at
-most partitions + groups rows) are combined across partitions.
+splits a hot group across many partitions, and stored together with their
+partition's number.  A row's position is its position inside its partition
+plus the rows of the earlier partitions of the same group.  Both parts read
+the stored numbers, so they always speak of the same partitions.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionwatch.session import output_path
+from sessionwatch.sources.sinks import write_and_reload
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` treating null keys as equal; keeps one copy of each key."""
@@ -29,29 +32,45 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return out.drop(*renamed.values())
 
 
+def _ranged(df: DataFrame, group_cols: list[str], order: list[Column]) -> DataFrame:
+    """Rows in order over partitions, stored with partition number and place."""
+    keys = [F.col(c) for c in group_cols] + list(order)
+    ranged = (df.repartitionByRange(*keys)
+                .sortWithinPartitions(*keys)
+                .withColumn("_pid", F.spark_partition_id())
+                .withColumn("_mid", F.monotonically_increasing_id()))
+    spark = df.sparkSession
+    return write_and_reload(spark, ranged, output_path(spark, "ordered"))
+
+
+def _with_earlier(ranged: DataFrame, group_cols: list[str], weight: Column) -> DataFrame:
+    """Add ``_before``, the weight in earlier partitions of a row's group, and the group's first place in its own."""
+    runs = ranged.groupBy("_pid", *group_cols).agg(F.min("_mid").alias("_first"), F.sum(weight).alias("_n"))
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    return null_safe_join(ranged, runs, ["_pid", *group_cols])
+
+
 def ordered_index(df: DataFrame, group_cols: list[str], order: list[Column],
                   name: str = "position") -> DataFrame:
     """Add the 1-based position of each row within its group under ``order``.
 
     ``order`` should make the order total (add tie-breaking columns) when
-    positions must be repeatable; for quantiles ties do not matter because
-    tied rows carry equal values.
+    positions must be repeatable.
     """
-    keys = [F.col(c) for c in group_cols] + list(order)
-    ranged = (df.repartitionByRange(*keys)
-                .sortWithinPartitions(*keys)
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_mid", F.monotonically_increasing_id()))
-    runs = ranged.groupBy("_pid", *group_cols).agg(
-        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = null_safe_join(ranged, runs.drop("_n"), ["_pid", *group_cols])
+    out = _with_earlier(_ranged(df, group_cols, order), group_cols, F.lit(1))
     return (out.withColumn(name, (F.col("_mid") - F.col("_first") + F.col("_before") + 1).cast("long"))
                .drop("_pid", "_mid", "_first", "_before"))
 
 
+def ordered_total(df: DataFrame, group_cols: list[str], order: list[Column], weight: str, name: str) -> DataFrame:
+    """Add the running total of ``weight`` within each group under ``order``, the row itself included."""
+    out = _with_earlier(_ranged(df, group_cols, order), group_cols, F.col(weight))
+    here = Window.partitionBy("_pid", *group_cols).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    return (out.withColumn(name, (F.sum(weight).over(here) + F.col("_before")).cast("long"))
+               .drop("_pid", "_mid", "_first", "_before"))
+
+
 def exact_quantiles(df: DataFrame, group_cols: list[str], value: str,
                     quantiles: dict[str, float], count_name: str | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
@@ -59,30 +78,21 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value: str,
     For sorted values v0..v(n-1) and quantile q: h = q (n - 1), result
     v(floor h) + (h - floor h) (v(floor h + 1) - v(floor h)); the same rule
     as NumPy's default percentile.  Null values are ignored; groups with no
-    value are absent.  Returns the group columns, an optional count and one
-    column per quantile name.
+    value are absent.  Equal values are counted before they are ordered, so a
+    value that fills much of a group is one row.  Returns the group columns,
+    an optional count and one column per quantile name.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("double").alias("_v"))
-    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
-    targets = []
-    for qname, q in quantiles.items():
+    values = (df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("double").alias("_v"))
+                .groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    placed = ordered_total(values, group_cols, [F.col("_v")], "_c", "_end")
+    counts = placed.groupBy(*group_cols).agg(F.sum("_c").alias("_cnt"))
+    joined = null_safe_join(placed, counts, group_cols) if group_cols else placed.crossJoin(counts)
+    first, last = F.col("_end") - F.col("_c"), F.col("_end")
+    aggs = [F.max("_cnt").alias(count_name)] if count_name else []
+    for name, q in quantiles.items():
         h = F.lit(float(q)) * (F.col("_cnt") - 1)
-        lo = F.floor(h)
-        targets.append(F.struct(F.lit(qname).alias("_q"), (h - lo).alias("_frac"),
-                                (lo + 1).cast("long").alias("_lo"),
-                                F.least(lo + 2, F.col("_cnt")).cast("long").alias("_hi")))
-    plan = counts.select(*group_cols, "_cnt", F.explode(F.array(*targets)).alias("_t")).select(
-        *group_cols, "_cnt", "_t.*")
-    wanted = plan.select(*group_cols, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("position"))
-    wanted = wanted.distinct()
-    ranked = ordered_index(vals, group_cols, [F.col("_v")], name="position")
-    picked = null_safe_join(ranked, wanted, [*group_cols, "position"])
-    lo_v = null_safe_join(plan, picked.withColumnRenamed("position", "_lo").withColumnRenamed("_v", "_vlo"),
-                          [*group_cols, "_lo"])
-    both = null_safe_join(lo_v, picked.withColumnRenamed("position", "_hi").withColumnRenamed("_v", "_vhi"),
-                          [*group_cols, "_hi"])
-    both = both.withColumn("_val", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-    aggs = [F.first(F.when(F.col("_q") == qn, F.col("_val")), ignorenulls=True).alias(qn) for qn in quantiles]
-    if count_name:
-        aggs = [F.first("_cnt").alias(count_name)] + aggs
-    return both.groupBy(*group_cols).agg(*aggs)
+        low = F.floor(h)
+        at = lambda place: F.max(F.when((first <= place) & (place < last), F.col("_v")))
+        below, above = at(low), at(F.least(low + 1, F.col("_cnt") - 1))
+        aggs.append((below + F.max(h - low) * (above - below)).alias(name))
+    return joined.groupBy(*group_cols).agg(*aggs)

@@ -16,7 +16,7 @@ from sessionwatch.operators.integrity import integrity
 from sessionwatch.operators.ordered import exact_quantiles
 from sessionwatch.operators.scaling import scaler_frame, standardize_within
 from sessionwatch.schemas import WIDE_PROFILE
-from sessionwatch.session import output_path, path_exists
+from sessionwatch.session import output_path
 from sessionwatch.sources import read_detector, read_table, read_telemetry
 from sessionwatch.sources.sinks import write_and_reload, write_table
 
@@ -56,14 +56,6 @@ def split_sessions_stratified(spark: SparkSession, data_dir: str, seed: int = SE
     return splits
 
 
-def stored_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored session-to-split table, computed on first use."""
-    path = output_path(spark, "session_splits")
-    if not path_exists(spark, path):
-        return split_sessions_stratified(spark, data_dir)
-    return spark.read.parquet(path)
-
-
 def split_sessions_unstratified(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Whole sessions to train/validation/test without strata."""
     sessions = at_point(read_telemetry(spark, data_dir), SPLIT_POINT).select("sessionID").distinct()
@@ -122,24 +114,21 @@ def reconstruction_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.score_rows(spark, rows, dets).select("model", "seq", "sessionID", "score")
 
 
-def batch_detect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and flag every event offline; replaces any earlier offline run."""
-    feats_t, layers_t, meta_t = read_detector(spark, data_dir)
+def batch_detect(spark: SparkSession, data_dir: str, detector_dir: str | None = None) -> DataFrame:
+    """Score and flag every event offline.
+
+    ``detector_dir`` is the folder with the detector tables, such as one that
+    training has written; by default they lie beside the telemetry.
+    """
+    feats_t, layers_t, meta_t = read_detector(spark, detector_dir or data_dir)
     dets = D.load_detectors(feats_t, layers_t, meta_t)
     scored = D.detect(spark, read_telemetry(spark, data_dir), dets)
     return write_and_reload(spark, scored, output_path(spark, "offline_scores"))
 
 
-def _offline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = output_path(spark, "offline_scores")
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return batch_detect(spark, data_dir)
-
-
 def top_detected_events(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k worst-scoring events per detector from the offline run."""
-    s = _offline_scores(spark, data_dir)
+    s = batch_detect(spark, data_dir)
     w = Window.partitionBy("model").orderBy(F.col("anomalyScore").desc_nulls_last(), "sessionID", "seq")
     return (s.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("model", F.col("rank").cast("int"), "seq", "sessionID", "command_id", "x", "y", "distance",
@@ -169,7 +158,7 @@ def calibrate_threshold(spark: SparkSession, data_dir: str, q: float = 0.95) ->
     Writes threshold and quantile into the stored detector meta table.
     """
     dets, rows = _detector_rows(spark, data_dir, False, True)
-    val = stored_splits(spark, data_dir).where(F.col("split") == "validation").select("sessionID")
+    val = split_sessions_stratified(spark, data_dir).where(F.col("split") == "validation").select("sessionID")
     scored = D.score_rows(spark, rows.join(val, "sessionID", "left_semi"), dets)
     finite = scored.where(is_finite("score"))
     qs = exact_quantiles(finite, ["model"], "score", {"threshold": q}, count_name="rows")
@@ -195,7 +184,7 @@ def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     feats_t, layers_t, _ = read_detector(spark, data_dir)
     dets = D.load_detectors(feats_t, layers_t, None)
     feats = D.features_for_detection(read_telemetry(spark, data_dir), dets)
-    train = stored_splits(spark, data_dir).where(F.col("split") == "train").select("sessionID")
+    train = split_sessions_stratified(spark, data_dir).where(F.col("split") == "train").select("sessionID")
     feats = feats.join(train, "sessionID", "left_semi")
     parts = []
     for m, det in sorted(dets.items()):

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionwatch.operators import evaluation as ev
-from sessionwatch.session import output_path, path_exists
+from sessionwatch.session import output_path
 from sessionwatch.sources import read_scores, read_session_map, read_table, read_telemetry
-from sessionwatch.sources.sinks import write_and_reload, write_table
+from sessionwatch.sources.sinks import write_and_reload
 from sessionwatch.functions.columns import at_point
 
 
@@ -93,27 +93,12 @@ def benign_score_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_benign_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the benign thresholds into the stored detector meta table.
 
-    The meta table is copied once to the work folder; each run merges by
-    model into that stored copy, so rerunning gives the same table.
+    The result is a new meta table, so rerunning gives the same one.
     """
-    stored = output_path(spark, "detector_meta")
-    meta = _stored_meta(spark, data_dir, stored)
+    meta = read_table(spark, data_dir, "detector_meta")
     merged = ev.apply_thresholds(meta, ev.benign_score_threshold(_labelled(spark, data_dir)))
-    # Merge into the stored table: a scratch copy first, since the source of
-    # the merge is the table being replaced.
-    scratch = stored + "_merge"
-    write_table(merged, scratch)
-    merged_back = spark.read.parquet(scratch)
-    write_table(merged_back.drop("changed"), stored)
-    return spark.read.parquet(scratch).select(
-        "model", "point", "threshold", "quantile", "seed", "best_epoch", "changed")
-
-
-def _stored_meta(spark: SparkSession, data_dir: str, stored: str) -> DataFrame:
-    """The stored meta table, seeded from the landed one on first use."""
-    if not path_exists(spark, stored):
-        write_table(read_table(spark, data_dir, "detector_meta"), stored)
-    return spark.read.parquet(stored)
+    return write_and_reload(spark, merged.select("model", "point", "threshold", "quantile", "seed", "best_epoch",
+                                                 "changed"), output_path(spark, "detector_meta"))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,3 +141,9 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def detector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and week, benign-session scores against the stored threshold."""
     return ev.detector_drift(_labelled(spark, data_dir), read_table(spark, data_dir, "detector_meta"))
+
+
+def time_to_first_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and hostile session, the first flagged command and the delay until it."""
+    moves = at_point(read_telemetry(spark, data_dir), 2).select("sessionID", "current_id", "timestamp")
+    return ev.time_to_first_flag(read_scores(spark, data_dir), ev.session_labels(read_session_map(spark, data_dir)), moves)

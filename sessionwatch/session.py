@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -27,12 +28,17 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "sessionwatch", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
+    """Create (or reuse) a session with the settings the jobs assume.
+
+    Adaptive execution merges shuffle partitions but doesn't add any, so their
+    number is left to the cluster's own setting unless given here.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -45,8 +51,9 @@ def work_root(spark: SparkSession) -> str:
     """Folder for tables the jobs write: the cluster's checkpoint folder.
 
     The session's ``spark.checkpoint.dir`` (a shared file system on a
-    cluster) is used when set.  Only when it is unset, as in local runs and
-    tests, a fresh folder is created and registered as the checkpoint dir.
+    cluster) is used when set.  Only when it is unset in a local run, a fresh
+    folder is created and registered as the checkpoint dir.  A cluster without
+    the setting is an error: its machines don't share a local folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -54,6 +61,8 @@ def work_root(spark: SparkSession) -> str:
         conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
         if conf_dir:
             sc.setCheckpointDir(conf_dir)
+        elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         else:
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="sessionwatch-"))
         root = sc.getCheckpointDir()
@@ -61,8 +70,12 @@ def work_root(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, name: str) -> str:
-    """Stable location of a named output table under the work folder."""
-    return os.path.join(work_root(spark), "tables", name)
+    """A new location for an output table of this run under the work folder.
+
+    No two runs share one, so a result is never mixed up with that of another
+    input, and a DataFrame that a run returned stays readable after the next.
+    """
+    return os.path.join(work_root(spark), "tables", name, uuid.uuid4().hex)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
