@@ -18,11 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ..session import ship_package
+from .common import prepare_python
+
 
 # The split pattern that belongs to the vocabulary.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED = 400_000
+CACHED = 200_000
 
 
 def rank_file(tokenizer_dir: str | None = None) -> str:
@@ -143,7 +144,7 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
     tokens are ordinary text.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_python(spark)
     vocabulary, key = spark.sparkContext.broadcast(tokens), hash(tuple(tokens))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +163,7 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
 def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
     """``encoded`` (doc_id, ids) with the bytes that the ids stand for."""
     spark = encoded.sparkSession
-    ship_package(spark)
+    prepare_python(spark)
     vocabulary = spark.sparkContext.broadcast(tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """P^0..P^(n-1) and their inverses, kept between calls."""
     if len(_powers[0]) < n:
-        size = max(n, 1 << 16)
+        size = max(n, 1 << 18)
         for i, base in enumerate((_P, _P_INVERSE)):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
@@ -53,7 +53,7 @@ def is_space(data: np.ndarray) -> np.ndarray:
 
 
 def text_runs(batch: pa.RecordBatch, column: str = "text",
-              most: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+              most: int = 1 << 18) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a batch into runs of rows of about ``most`` bytes; null texts are empty.
 
     Yields first row, end row, the run's bytes and its row borders in them.

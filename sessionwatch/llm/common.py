@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import work_root
+from ..session import ship_package, work_root
 
 BLOCK_BITS = 32768
 
@@ -17,6 +17,16 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
 
 
+def prepare_python(spark: SparkSession) -> None:
+    """Make the package known to Python workers, and hand them texts in batches of 8 MB.
+
+    Batches are otherwise cut by rows alone up to 64 MB, and Spark and the
+    worker hold several copies of each.
+    """
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 

@@ -16,8 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
-from .common import rows_near, rows_without, saved
+from .common import prepare_python, rows_near, rows_without, saved
 
 MESSAGE = "message long, owner long, count long, low_bits int, unary binary, low binary, ids array<long>"
 
@@ -123,7 +122,7 @@ def duplicate_groups(docs: DataFrame, owner_load: int = 1 << 22, spare_bits: int
     2^-spare_bits); such texts are told apart by the full comparison.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_python(spark)
     texts = docs.select("doc_id", one_space(F.col("text")).alias("_text"))
     digest = F.sha2(F.col("_text"), 256)
     hashed = saved(texts.select("doc_id", digest.alias("text_sha256")), "text-digests")

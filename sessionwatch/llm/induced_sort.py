@@ -41,7 +41,7 @@ class BucketQueue:
         for parts in self.parts.values():
             for i, part in enumerate(parts):
                 if isinstance(part[0], np.ndarray):
-                    parts[i] = (self.file.tell(), len(part[0]))
+                    parts[i] = (self.file.tell(), (len(part[0]), part[0].dtype))
                     for column in part:
                         self.file.write(np.ascontiguousarray(column).data)
         self.held = 0
@@ -53,8 +53,8 @@ class BucketQueue:
                 self.held -= first.nbytes + second.nbytes
             else:
                 self.file.seek(first)
-                first, second = (np.frombuffer(self.file.read(second * np.dtype(kind).itemsize), kind)
-                                 for kind in (np.int64, np.int16))
+                first, second = (np.frombuffer(self.file.read(second[0] * np.dtype(kind).itemsize), kind)
+                                 for kind in (second[1], np.int16))
             parts.append((first, second))
         return tuple(np.concatenate(x) for x in zip(*parts)) if parts else NOTHING
 
@@ -194,23 +194,30 @@ def sort_suffixes(text: np.ndarray, most: int, limit: int, full: Callable[[Rows]
     counted up to ``most``.  ``full`` is called for each first character.
     """
     falls = _descends(text)
-    minima = np.flatnonzero(~falls & np.append(False, falls[:-1]))
+    kind = np.int32 if len(text) < 1 << 31 else np.int64
+    minima = np.flatnonzero(~falls & np.append(False, falls[:-1])).astype(kind)
     if not len(minima):
-        minima = np.array([len(text) - 1])
+        minima = np.array([len(text) - 1], kind)
     # Rank the pieces from one minimum to the next: sweeps from unsorted seeds order them.
     seeds = minima[np.argsort(text[minima], kind="stable")]
     wanted, found = np.zeros(len(text), bool), []
     wanted[minima] = True
     _induce(text, seeds, np.zeros(len(seeds), np.int16), most, limit, lambda x: found.append(x[0][wanted[x[0]]]))
     pieces = np.concatenate(found)[::-1]
-    place = np.empty(len(text), np.int64)
+    del found, wanted
+    place = np.empty(len(text), kind)
     place[minima] = np.arange(len(minima))
     ends = np.append(minima[1:] + 1, len(text))[place[pieces]]
-    letters = np.ascontiguousarray(text).view(np.uint8)
-    size = text.dtype.itemsize
-    prints = spans(prefix_sums(letters), pieces * size, ends * size) + (ends - pieces).astype(np.uint64)
+    lengths = np.minimum(ends - pieces, most)
+    if text.dtype.itemsize == 1:
+        same = _common_prefix(text, pieces[:-1], pieces[1:], most) >= lengths[1:]
+    else:
+        prints = spans(prefix_sums(text.view(np.uint8)), pieces * 8, ends * 8)
+        same = prints[1:] == prints[:-1]
+    new = np.append(0, ~(same & (lengths[1:] == lengths[:-1])))
     ranks = np.empty(len(minima), np.int64)
-    ranks[place[pieces]] = np.cumsum(np.append(0, prints[1:] != prints[:-1]))
+    ranks[place[pieces]] = np.cumsum(new)
+    del place
     if ranks.nbytes * 6 <= limit or len(minima) < 3:
         order = _order_in_memory(ranks, -(-most // 2))
     else:
@@ -220,7 +227,7 @@ def sort_suffixes(text: np.ndarray, most: int, limit: int, full: Callable[[Rows]
         order = np.concatenate(parts)[::-1]
     seeds = minima[order]
     common = np.zeros(len(seeds), np.int16)
-    if size == 1:
+    if text.dtype.itemsize == 1:
         common[1:] = _common_prefix(text, seeds[:-1], seeds[1:], most)
     _induce(text, seeds, common, most, limit, full)
 

@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from .byte_hash import text_runs
-from .common import unit_hash
+from .common import prepare_python, unit_hash
 
 WINDOW = 256
-TOGETHER = 2048
+TOGETHER = 1024
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -211,7 +210,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if model is None:
         return docs.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
     found = docs.select("doc_id", "text", letters.alias("letters")).mapInArrow(
         _predict(model), "doc_id long, lang_pred string, score double, letters boolean")
     return found.select("doc_id", F.when(F.col("letters"), F.col("lang_pred")).otherwise("und").alias("lang_pred"),

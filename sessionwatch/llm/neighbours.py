@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import ship_package
-from .common import saved
+from .common import prepare_python, saved
 
 DIMENSIONS = 8
 LEAF = 64
@@ -144,7 +143,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, sureness: fl
     candidates.  A repeated row counts once.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_python(spark)
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = (vectors.where("vec_id is not null").select("vec_id", F.col("embedding").alias("vector"))
                      .where(finite & F.exists("vector", lambda x: x != 0)))

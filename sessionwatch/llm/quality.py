@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from .byte_hash import is_space, prefix_sums, spans, text_runs
+from .common import prepare_python
 
 FEATURES = 1 << 16
 LENGTHS = (2, 3, 4)
@@ -138,7 +138,7 @@ def train(labelled: DataFrame, most_texts: int = 4000) -> QualityModel | None:
     scale of the scores instead.  Rows without a label are left out; without
     rows of both classes there is no model (None).
     """
-    ship_package(labelled.sparkSession)
+    prepare_python(labelled.sparkSession)
     rows = labelled.select("text", "good").where("good is not null")
     counts = (rows.mapInArrow(_class_counts, "feature long, bad long, good long").groupBy("feature")
                   .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toPandas())
@@ -171,7 +171,7 @@ def score(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """
     if model is None:
         return docs.select("doc_id", F.lit(0.5).alias("score"))
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

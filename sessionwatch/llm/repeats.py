@@ -15,13 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from .byte_hash import prefix_sums, spans, text_runs
-from .common import rows_near, saved
+from .common import prepare_python, rows_near, saved
 from .induced_sort import repeated_starts
 
-SHARD_BYTES = 8 << 20
-PIECE = "doc_id long, start long, starts long, gram long, content long"
+SHARD_BYTES = 3 << 19
+PIECE = "doc_id long, start long, starts long, gram long, content long, before long, after long"
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -34,7 +33,13 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _pieces(length: int, gram: int):
-    """Cut every text where the place of the smallest gram hash of the next ``length`` bytes changes."""
+    """Cut every text where the place of the smallest gram hash of the next ``length`` bytes changes.
+
+    ``before`` and ``after`` hash the gram with the bytes on one side of it,
+    half as many as a passage has besides the gram.
+    """
+    side = (length - gram) // 2
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
@@ -45,22 +50,27 @@ def _pieces(length: int, gram: int):
                 sums = prefix_sums(data)
                 at = np.arange(len(data) - gram + 1)
                 grams = spans(sums, at, at + gram)
-                least = _sliding_least(grams, length - gram + 1)
+                # The upper half of a hash, then the place: of equal ones the first counts.
+                order = (grams & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
+                place = (_sliding_least(order, length - gram + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
                 # Starts from which ``length`` bytes fit in the text.
-                fits = np.zeros(len(least) + 1, np.int8)
+                fits = np.zeros(len(place) + 1, np.int8)
                 fits[borders[long]] += 1
                 fits[borders[long + 1] - length + 1] -= 1
                 fits = np.cumsum(fits).astype(bool)[:-1]
-                # The first smallest gram moves on when it is left behind or a smaller one comes in sight.
-                change = np.append(True, (least[1:] != least[:-1]) | (grams[:len(least) - 1] == least[:-1]) | ~fits[:-1])
+                change = np.append(True, (place[1:] != place[:-1]) | ~fits[:-1])
                 first = np.flatnonzero(fits & change)
                 last = np.flatnonzero(fits & np.append(change[1:] | ~fits[1:], True)) + 1
                 text = np.searchsorted(borders, first, "right") - 1
+                begin, end, middle = borders[text], borders[text + 1], place[first]
+                key = grams[middle]
+                around = (spans(sums, np.maximum(begin, middle - side), middle) ^ key,
+                          spans(sums, middle + gram, np.minimum(end, middle + gram + side)) ^ ~key)
+                columns = [key, spans(sums, first, last + length - 1), *around]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[row + text]).cast(pa.int64()), pa.array(first - borders[text]), pa.array(last - first),
-                     pa.array(least[first].view(np.int64)),
-                     pa.array(spans(sums, first, last + length - 1).view(np.int64))],
-                    names=["doc_id", "start", "starts", "gram", "content"])
+                    [pa.array(ids[row + text]).cast(pa.int64()), pa.array(first - begin), pa.array(last - first),
+                     *(pa.array(x.view(np.int64)) for x in columns)],
+                    names=["doc_id", "start", "starts", "gram", "content", "before", "after"])
 
     return run
 
@@ -111,7 +121,7 @@ def _sort_shard(length: int, memory: int):
     return run
 
 
-def repeated_spans(docs: DataFrame, length: int = 400, gram: int = 64, memory: int = 256 << 20) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, gram: int = 64, memory: int = 32 << 20) -> DataFrame:
     """Bytes of each text that a passage of ``length`` bytes covers which also starts elsewhere.
 
     Returns doc_id and spans (start and end in UTF-8 bytes, in order, apart
@@ -121,15 +131,20 @@ def repeated_spans(docs: DataFrame, length: int = 400, gram: int = 64, memory: i
     bounds the queues of a shard's sort; more goes to disk.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_python(spark)
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     pieces = saved(texts.mapInArrow(_pieces(length, gram), PIECE), "pieces")
     # Equal pieces first become one row with a count, within each partition already.
     kinds = pieces.groupBy("gram", "content").agg(F.count(F.lit(1)).alias("copies"),
-                                                  F.min(F.struct("doc_id", "start", "starts")).alias("at"))
+                                                  F.min(F.struct("doc_id", "start", "starts", "before", "after")).alias("at"))
     kinds = saved(kinds, "piece-kinds")
     shared = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    sorted_ = saved(kinds.join(shared, "gram").select("gram", "content", "at.*"), "to-sort")
+    # Different pieces can only share a passage if they agree on one side of the gram.
+    mixed = saved(kinds.join(shared, "gram").select("gram", "content", "at.*"), "mixed-pieces")
+    sides = mixed.select("gram", "content", F.explode(F.array("before", "after")).alias("side"))
+    common = sides.groupBy("side").agg(F.count(F.lit(1)).alias("pieces")).where("pieces > 1").select("side")
+    sorted_ = mixed.join(sides.join(common, "side").select("gram", "content").distinct(), ["gram", "content"])
+    sorted_ = saved(sorted_.drop("before", "after"), "to-sort")
     wanted = sorted_.groupBy("doc_id").agg(F.collect_list(F.struct("start", "starts", "gram", "content")).alias("wanted"))
     count = sorted_.agg(F.sum(F.col("starts") + length)).first()[0] or 0
     found = (rows_near(texts, sorted_).dropDuplicates(["doc_id"]).join(wanted, "doc_id").select("text", "wanted")

@@ -10,13 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from .byte_hash import is_space, mix, powers, prefix_sums, spans, text_runs
-from .common import rows_near, saved
+from .common import prepare_python, rows_near, saved
 from .components import components
 
 BLOCK = 256
-LANE_VALUES = 2_000_000
+LANE_VALUES = 500_000
 
 
 def choose_bands(threshold: float, recall: float, most_hashes: int = 100) -> tuple[int, int]:
@@ -186,7 +185,7 @@ def similar_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5, reca
     Repeated rows count as copies.  An empty table gives no rows.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_python(spark)
     bands, rows = choose_bands(threshold, recall)
     texts = docs.select("doc_id", "text")
     signed = saved(texts.mapInArrow(_signatures(width, bands, rows),
