@@ -19,8 +19,8 @@ Skew.  One soak session may hold a large share of all rows, and a window
 partitioned by session would send it to a single task.  Rows are therefore
 grouped by (point, session, chunk) with chunk = seq div ``chunk_span``; the
 window runs inside each chunk, and the values that cross a chunk border (the
-previous chunk's last row, the session's first values, parent counts) come
-from a small per-chunk summary that is joined back on the same key.  The
+previous chunk's last row, the session's first values, counts of parents
+that cross a border) come from a small per-chunk summary that is joined back on the same key.  The
 rows are shuffled once by (point, session, chunk); the summary is
 aggregated from a second, narrower read of the same rows, and no task holds
 more than one chunk of one session.
@@ -92,16 +92,16 @@ def with_previous(rows: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN) -> Data
               .repartition(*KEY)
               .dropDuplicates([*KEY, "seq"]))
 
-    # Inside each chunk: the previous row and the row's position.
+    # Inside each chunk: the previous row, the row's position, and how many
+    # rows share its parent.
     w = Window.partitionBy(*KEY).orderBy("seq")
-    inner = df.select("*", F.row_number().over(w).alias("_rn"),
-                      *[F.lag(c).over(w).alias(_prev(c)) for c in lagged])
+    inner = df.select("*", F.count(F.lit(1)).over(Window.partitionBy(*KEY, "parent_id")).alias("_here"))
+    inner = inner.select("*", F.row_number().over(w).alias("_rn"),
+                         *[F.lag(c).over(w).alias(_prev(c)) for c in lagged])
 
     # One aggregation per (chunk, parent): the parent's row count and the
     # chunk's last row, first logged position and first stack pointer (as
-    # structs led by seq, so min/max over them pick by seq).  Parent totals
-    # over the whole session are summed from these partial counts, then each
-    # chunk's summary is folded from its few parent rows.
+    # structs led by seq, so min/max over them pick by seq).
     last = F.struct(F.col("seq"), *[F.col(c) for c in lagged])
     xy_seq = F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.col("seq"))
     per_parent = df.groupBy(*KEY, "parent_id").agg(
@@ -109,14 +109,16 @@ def with_previous(rows: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN) -> Data
         F.max_by(last, F.col("seq")).alias("_last"),
         F.min_by(F.struct("seq", "x", "y"), xy_seq).alias("_first_xy"),
         F.min_by(F.struct("seq", "stack_pointer"), F.col("seq")).alias("_first_sp"))
-    # The parent's total over all chunks is a window over the per-parent
-    # rows: reading per_parent once keeps the source to one scan per branch.
+    # A parent's rows in the session's other chunks.  Only parents that cross
+    # a chunk border have any, so only those travel with a chunk's summary.
     parent = Window.partitionBy("point", "sessionID", "parent_id")
-    summary = per_parent.withColumn("_siblings", F.sum("_n").over(parent)).groupBy(*KEY).agg(
+    elsewhere = F.sum("_n").over(parent) - F.col("_n")
+    crossing = F.when((F.col("_elsewhere") > 0) & F.col("parent_id").isNotNull(), F.struct("parent_id", "_elsewhere"))
+    summary = per_parent.withColumn("_elsewhere", elsewhere).groupBy(*KEY).agg(
         F.max("_last").alias("_last"),
         F.min("_first_xy").alias("_first_xy"),
         F.min("_first_sp").alias("_first_sp"),
-        F.map_from_entries(F.collect_list(F.struct("parent_id", "_siblings"))).alias("_parents"))
+        F.map_from_entries(F.collect_list(crossing)).alias("_parents"))
     wc = Window.partitionBy("point", "sessionID").orderBy("chunk")
     whole = wc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carry = summary.select(
@@ -135,7 +137,7 @@ def with_previous(rows: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN) -> Data
         (~first_in_chunk | F.col("_carry").isNotNull()).alias("has_prev"),
         *prevs,
         F.col("_start.x").alias("start_x"), F.col("_start.y").alias("start_y"), "first_sp",
-        F.try_element_at(F.col("_parents"), F.col("parent_id")).alias("siblings"))
+        (F.col("_here") + F.coalesce(F.try_element_at("_parents", "parent_id"), F.lit(0))).alias("siblings"))
 
 
 def session_features(rows: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:

@@ -39,6 +39,8 @@ def load_networks(detector_layers: DataFrame) -> dict[int, list[Layer]]:
     rows = detector_layers.orderBy("model", "layer").collect()
     out: dict[int, list[Layer]] = {}
     for r in rows:
+        if r["layer"] != len(out.get(r["model"], ())) + 1:
+            raise NetworkError(f"model {r['model']}: layer {len(out.get(r['model'], ())) + 1} is missing or repeated")
         out.setdefault(r["model"], []).append(
             Layer(np.asarray(r["weights"], dtype=np.float64), np.asarray(r["bias"], dtype=np.float64),
                   r["activation"]))
@@ -47,6 +49,8 @@ def load_networks(detector_layers: DataFrame) -> dict[int, list[Layer]]:
 
 def check_network(model: int, layers: list[Layer], d: int) -> None:
     """Fail unless the layers chain from d inputs back to d outputs."""
+    if not layers:
+        raise NetworkError(f"model {model}: no network layers")
     width = d
     for i, layer in enumerate(layers, start=1):
         if layer.weights.ndim != 2 or layer.weights.shape[1] != width:
@@ -75,6 +79,25 @@ def reconstruction_error(layers: list[Layer], x: np.ndarray) -> np.ndarray:
     return np.mean((x - forward(layers, x)) ** 2, axis=1)
 
 
+def output_column(spark: SparkSession, networks: dict[int, list[Layer]], model_col: Column,
+                  vector_col: Column) -> Column:
+    """What each row's network makes of its (finite) vector: the values it expected."""
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast({m: [(l.weights, l.bias, l.activation) for l in ls] for m, ls in networks.items()})
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def _output(models: pd.Series, vectors: pd.Series) -> pd.Series:
+        out = pd.Series([None] * len(models), dtype=object)
+        for m in models.unique():
+            at = np.flatnonzero(models == m)
+            x = np.vstack(vectors.iloc[at].to_numpy()).astype(np.float64)
+            for i, row in zip(at, forward([Layer(*l) for l in bc.value[m]], x)):
+                out[i] = row
+        return out
+
+    return _output(model_col, vector_col)
+
+
 def score_column(spark: SparkSession, networks: dict[int, list[Layer]], model_col: Column,
                  vector_col: Column) -> Column:
     """Reconstruction error of each row's vector under its model's network.
