@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionwatch.functions.columns import flag
@@ -90,15 +90,19 @@ def score_rows(spark: SparkSession, rows: DataFrame, detectors: dict[int, Detect
     return rows.withColumn("score", F.when(all_finite(F.col("scaled")), score))
 
 
+def is_flagged(detectors: dict[int, Detector], model: str = "model", score: str = "score") -> Column:
+    """1 where a row's score is above its model's threshold, else 0."""
+    thresholds = F.create_map(*[x for m, d in detectors.items() for x in (F.lit(m), F.lit(d.threshold).cast("double"))])
+    return flag(F.col(score), F.try_element_at(thresholds, F.col(model))).cast("int")
+
+
 def detect(spark: SparkSession, telemetry: DataFrame, detectors: dict[int, Detector],
            chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
     """Score and flag every event with the detector(s) of its point."""
     feats = features_for_detection(telemetry, detectors, chunk_span)
     keep = ["seq", "sessionID", "current_id", "x", "y", "distance", "direction"]
     rows = score_rows(spark, model_rows(feats, detectors, True, keep), detectors)
-    thresholds = F.create_map(*[x for m, d in detectors.items()
-                                for x in (F.lit(m), F.lit(d.threshold).cast("double"))])
     return rows.select(
         "model", "seq", "sessionID", F.col("current_id").alias("command_id"), "x", "y", "distance",
         "direction", F.col("score").alias("anomalyScore"),
-        flag(F.col("score"), F.try_element_at(thresholds, F.col("model"))).cast("int").alias("isAnomaly"))
+        is_flagged(detectors).alias("isAnomaly"))

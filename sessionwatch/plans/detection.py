@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from sessionwatch.functions.columns import at_point, is_finite
 from sessionwatch.operators import detection as D
+from sessionwatch.operators import explain as X
 from sessionwatch.operators import splits as S
+from sessionwatch.operators.evaluation import session_labels
 from sessionwatch.operators.features import point_features, training_features
 from sessionwatch.operators.integrity import integrity
 from sessionwatch.operators.ordered import exact_quantiles
 from sessionwatch.operators.scaling import scaler_frame, standardize_within
 from sessionwatch.schemas import WIDE_PROFILE
 from sessionwatch.session import output_path
-from sessionwatch.sources import read_detector, read_table, read_telemetry
+from sessionwatch.sources import read_detector, read_session_map, read_table, read_telemetry
 from sessionwatch.sources.sinks import write_and_reload, write_table
 
 SPLIT_POINT = 2
@@ -147,6 +149,28 @@ def extreme_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick(worst, "worst").unionByName(pick(best, "best"))
 
 
+def explain_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every flagged event, the detector input that drove the error, with its actual and expected value."""
+    return X.explained_flags(spark, read_telemetry(spark, data_dir), D.load_detectors(*read_detector(spark, data_dir)))
+
+
+def detector_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per detector input and week, how far live values lie from those of training."""
+    feats_t, layers_t, meta_t = read_detector(spark, data_dir)
+    return X.input_drift(read_telemetry(spark, data_dir), D.load_detectors(feats_t, layers_t, meta_t))
+
+
+def combine_detector_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each voting rule over the detectors' verdicts finds hostile sessions.
+
+    Writes the table of moves with each detector's verdict.
+    """
+    models = sorted(r["model"] for r in read_table(spark, data_dir, "detector_meta").select("model").collect())
+    moves = X.move_votes(batch_detect(spark, data_dir), models)
+    moves = write_and_reload(spark, moves, output_path(spark, "move_votes"))
+    return X.voting_metrics(moves, session_labels(read_session_map(spark, data_dir)), len(models))
+
+
 def detector_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness and consistency of every stored detector."""
     return integrity(*read_detector(spark, data_dir))

@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionwatch.operators import evaluation as ev
+from sessionwatch.operators.detection import detect, load_detectors
 from sessionwatch.session import output_path
-from sessionwatch.sources import read_scores, read_session_map, read_table, read_telemetry
-from sessionwatch.sources.sinks import write_and_reload
+from sessionwatch.sources import (
+    read_detector, read_log_lines, read_scores, read_session_map, read_table, read_telemetry,
+)
+from sessionwatch.sources.files import read_score_files, read_session_map_file
+from sessionwatch.sources.logs import in_log_order, parse_log_lines, quarantine, typed_rows
+from sessionwatch.sources.sinks import write_and_reload, write_table
 from sessionwatch.functions.columns import at_point
 
 
@@ -147,3 +152,30 @@ def time_to_first_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and hostile session, the first flagged command and the delay until it."""
     moves = at_point(read_telemetry(spark, data_dir), 2).select("sessionID", "current_id", "timestamp")
     return ev.time_to_first_flag(read_scores(spark, data_dir), ev.session_labels(read_session_map(spark, data_dir)), moves)
+
+
+def evaluate_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw log lines to the evaluation report: parse, derive features, detect, label and measure.
+
+    Writes the invalid lines, the verdicts and the report.  Log lines carry no
+    event number, so a session's events follow their place in the logs: file
+    name, then line.
+    """
+    parsed = write_and_reload(spark, parse_log_lines(read_log_lines(spark, data_dir)), output_path(spark, "parsed_logs"))
+    write_table(quarantine(parsed), output_path(spark, "log_quarantine"))
+    detectors = load_detectors(*read_detector(spark, data_dir))
+    verdicts = detect(spark, in_log_order(typed_rows(parsed)), detectors)
+    verdicts = write_and_reload(spark, verdicts, output_path(spark, "log_verdicts"))
+    labelled = verdicts.join(ev.session_labels(read_session_map(spark, data_dir)), "sessionID")
+    return write_and_reload(spark, ev.evaluation_report(labelled), output_path(spark, "evaluation_report"))
+
+
+def evaluate_result_files(spark: SparkSession, score_dir: str, map_path: str) -> DataFrame:
+    """The evaluation report from score files, one for each model, and a session map file.
+
+    Lands both as typed tables first.
+    """
+    scores = write_and_reload(spark, read_score_files(spark, score_dir), output_path(spark, "scores"))
+    session_map = write_and_reload(spark, read_session_map_file(spark, map_path), output_path(spark, "session_map"))
+    report = ev.evaluation_report(ev.labelled_scores(scores, ev.session_labels(session_map)))
+    return write_and_reload(spark, report, output_path(spark, "evaluation_report"))
