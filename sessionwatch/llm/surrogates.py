@@ -13,15 +13,18 @@ from .common import saved
 
 WORD = r"\p{Lu}[\p{L}'-]+"
 MALE, FEMALE = "Mr|Herr|Monsieur|Señor|г-н", "Mrs|Ms|Frau|Madame|Señora|г-жа"
-PATTERN = "|".join([
-    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",            # e-mail address
+E_MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+NUMBERS = "|".join([
     r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",      # IPv4 address
     r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",                 # phone, area in brackets
     r"(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",                                           # phone, country code
     r"(?<![\d+-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",                                               # phone, three groups
     r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",                                                         # payment card
-    rf"(?<![\p{{L}}])(?:{MALE}|{FEMALE})\.? {WORD}(?: {WORD})?",                                  # title and name
 ])
+TITLE_AND_NAME = rf"(?<![\p{{L}}])(?:{MALE}|{FEMALE})\.? {WORD}(?: {WORD})?"
+# The first character rules out most places of a text before anything else is tried.
+UNMAILED = rf"(?=[\d(+])(?:{NUMBERS})|(?=[{''.join(sorted({t[0] for t in f'{MALE}|{FEMALE}'.split('|')}))}]){TITLE_AND_NAME}"
+PATTERN = f"{E_MAIL}|{UNMAILED}"
 # Sixteen syllables of each script, picked by the hexadecimal digits of a keyed hash.
 SYLLABLES = {
     "latin": "ba be da do ka ke la lo ma mi na ne ra ri ta vo",
@@ -137,7 +140,9 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     decides them: the same key gives the same surrogates for the same corpus.
     Null texts stay null, and all other characters stay as they are.
     """
-    found = F.coalesce(F.col("text").rlike(PATTERN), F.lit(False))
+    # Looking for addresses is the slow part, and needless in a text without an at sign.
+    text = F.col("text")
+    found = F.coalesce(F.when(text.contains("@"), text.rlike(PATTERN)).otherwise(text.rlike(UNMAILED)), F.lit(False))
     held = docs.where(found).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.split("text", PATTERN, -1).alias("gaps"),
         F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)).alias("matches"))
