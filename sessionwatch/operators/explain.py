@@ -14,16 +14,16 @@ from sessionwatch.operators.scaling import Profile, check_profile
 
 def _of_input(detectors: dict[int, Detector], values, place: Column) -> Column:
     """``values(profile)`` of the row's model at a 1-based input place."""
-    lists = [x for m, d in detectors.items() for x in (F.lit(m), F.array(*[F.lit(v) for v in values(d.profile)]))]
+    lists = [x for m, d in detectors.items() for x in (F.lit(m), F.array(*[v if isinstance(v, Column) else F.lit(v) for v in values(d.profile)]))]
     return F.element_at(F.element_at(F.create_map(*lists), F.col("model")), place)
 
 
-def _means(p: Profile) -> list[float]:
-    return [float(m) if s else 0.0 for m, s in zip(p.mean, p.scaled)]
+def _means(p: Profile) -> list[Column]:
+    return [F.lit(m if s else 0.0).cast("double") for m, s in zip(p.mean, p.scaled)]
 
 
-def _scales(p: Profile) -> list[float]:
-    return [float(v) if s else 1.0 for v, s in zip(p.scale, p.scaled)]
+def _scales(p: Profile) -> list[Column]:
+    return [F.lit(v if s else 1.0).cast("double") for v, s in zip(p.scale, p.scaled)]
 
 
 def explained_flags(spark: SparkSession, telemetry: DataFrame, detectors: dict[int, Detector]) -> DataFrame:
@@ -64,7 +64,7 @@ def input_drift(telemetry: DataFrame, detectors: dict[int, Detector]) -> DataFra
         p = d.profile
         inputs.append(F.when(F.col("point") == d.point, F.array(*[
             F.struct(F.lit(m).alias("model"), F.lit(i).alias("position"), F.lit(name).alias("name"),
-                     ((F.col(name).cast("double") - F.lit(mean)) / F.lit(scale)).alias("value"))
+                     ((F.col(name).cast("double") - mean) / scale).alias("value"))
             for i, (name, scaled, mean, scale) in enumerate(zip(p.names, p.scaled, _means(p), _scales(p))) if scaled])))
     week = F.date_trunc("week", session_start("sessionID")).cast("date")
     values = (feats.withColumn("week", week).where(F.col("week").isNotNull())

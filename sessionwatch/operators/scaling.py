@@ -61,11 +61,11 @@ def vector_expr(profile: Profile) -> Column:
 
 
 def scaled_expr(profile: Profile) -> Column:
-    """The standardised input vector: (v - mean) / scale on scaled inputs."""
+    """The standardised input vector: (v - mean) / scale on scaled inputs, null where either is unknown."""
     parts = []
     for n, s, m, sc in zip(profile.names, profile.scaled, profile.mean, profile.scale):
         v = F.col(n).cast("double")
-        parts.append((v - F.lit(float(m))) / F.lit(float(sc)) if s else v)
+        parts.append((v - F.lit(m).cast("double")) / F.lit(sc).cast("double") if s else v)
     return F.array(*parts)
 
 
