@@ -137,7 +137,8 @@ def _verify(threshold: float):
         nodes, first = np.unique(rows["content"], return_index=True)
         sets = [rows["set"][i] for i in first]
         size = np.array([len(x) for x in sets], np.float64)
-        shared = shared_counts(sets)
+        # In doubles: the rounding of single floats is larger than the slack.
+        shared = shared_counts(sets).astype(np.float64)
         linked = shared * (1 + threshold) >= threshold * (size[:, None] + size) - 1e-6
         part = rows["part"][first]
         linked &= ~np.eye(len(nodes), dtype=bool) if same_part else part[:, None] != part

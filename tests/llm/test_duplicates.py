@@ -62,6 +62,18 @@ def test_similar_groups_equal_brute_force(docs, corpus, nothing, monkeypatch):
     assert similarity.similar_groups(nothing).count() == 0
 
 
+def test_pairs_at_the_threshold_are_linked(spark):
+    # Made-up words; each text comes again with a few words appended.
+    rows, want = [], {}
+    for words, more, link in [(16, 3, 1), (52, 12, 1), (15, 3, 0), (51, 12, 0)]:
+        text = [f"w{words}x{i}" for i in range(words + more)]
+        for part in (text[:words], text):
+            want[len(rows)] = link
+            rows.append((len(rows), " ".join(part)))
+    got = similarity.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.links for r in got} == want
+
+
 def test_bands_reach_the_recall():
     bands, rows = similarity.choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.999 and bands * rows <= 100
