@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .common import saved, unit_hash
 
 CHUNK = 64
+LEAST_CHANCE = 1 / 32
 
 
 def word_count(text: Column) -> Column:
@@ -25,7 +26,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most:
     """
     by_name = Window.orderBy(F.col("source").isNull(), "source")
     # One row for each source from here on.
-    per = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_docs"))
+    per = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_docs"),
+                                         F.max("size").alias("_longest"))
                 .withColumn("_weight", F.element_at(F.array(*map(F.lit, weights)),
                                                     ((F.row_number().over(by_name) - 1) % len(weights) + 1).cast("int")))
                 .withColumn("_cap", F.col("source_size") * most))
@@ -35,7 +37,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most:
     level = ((F.sum("source_size").over(whole) - F.coalesce(F.sum("_cap").over(before), F.lit(0.0)))
              / (F.sum("_weight").over(whole) - F.coalesce(F.sum("_weight").over(before), F.lit(0))))
     per = per.withColumn("_level", level).withColumn("_level", F.max("_level").over(whole))
-    return per.select("source", "source_size", "_docs",
+    return per.select("source", "source_size", "_docs", "_longest",
                       F.least("_cap", F.col("_level") * F.col("_weight")).cast("double").alias("target"))
 
 
@@ -100,9 +102,12 @@ def mixed_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: in
     A source with target t and size s takes every document t / s times on
     average: floor(t / s) copies for all, and one more for some.  Those are
     chosen by pivotal rounding in chunks of about 64; the one open document
-    of each chunk goes on to the next level, until one is left for each
-    source, which is rounded.  The words taken thus differ from the target by
-    half of one document at most.  Draws are hashes, so reruns agree.
+    of each chunk goes on to the next level, until one chunk is left for each
+    source.  Documents held back for it, with several times the words of the
+    longest one, then balance what rounding long documents leaves.  The words
+    taken thus differ from the target by half of the longest document at most,
+    and by far less where short ones can make up for it.  Draws are hashes, so
+    reruns agree.
 
     Returns doc_id, source, size (words), source_size, target, copies and
     taken (copies * size).  Null or blank texts have size 0 and take nothing;
@@ -118,26 +123,35 @@ def mixed_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: in
     columns = ["source", "source_size", "target", "_base", "doc_id", "size", "p"]
     blank = (F.col("size") == 0) | (F.col("p") < 1e-9)
     done = [rows.where(blank).select(*columns[:-1], F.lit(0.0).alias("p"))]
+    # Enough words to make up for the longest document, whether by taking or by leaving out others.
+    spare = 2 * F.col("_longest") / F.greatest(F.least(F.col("p"), 1 - F.col("p")), F.lit(LEAST_CHANCE))
+    held = unit_hash("doc_id", F.lit(seed - 1)) * F.col("source_size") < spare
     chunks = F.ceil(F.col("_docs") / CHUNK)
-    left = rows.where(~blank).select(*columns, chunks.alias("_chunks"),
-                                     F.pmod(F.xxhash64("doc_id", F.lit(seed)), chunks).alias("_chunk"))
+    left = rows.where(~blank).withColumn("_chunks", F.when(held, 1).otherwise(chunks)).select(
+        *columns, "_chunks", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("_chunks")).alias("_chunk"))
     most_chunks = targets.agg(F.max(chunks)).first()[0] or 0
+    closing = left.where("_chunks = 1")
     level = 0
-    while most_chunks:
-        last = most_chunks == 1
-        settle = _close_chunk if last else _round_chunk
+
+    def settled(chunked: DataFrame, settle) -> DataFrame:
         item = F.struct(unit_hash("doc_id", "size", F.lit(seed + 1 + level)).alias("u"), "doc_id", "size", "p")
-        chunk = (left.groupBy("source", "source_size", "target", "_base", "_chunks", "_chunk")
-                     .agg(settle(F.array_sort(F.collect_list(item))).alias("_rows")))
-        chunk = saved(chunk, "mix-level")
-        settled = chunk if last else chunk.withColumn("_rows", F.slice("_rows", 1, F.size("_rows") - 1))
-        done.append(settled.select(*columns[:4], F.inline("_rows")).select(*columns[:-1], F.round("p").alias("p")))
+        return saved(chunked.groupBy(*columns[:4], "_chunks", "_chunk")
+                            .agg(settle(F.array_sort(F.collect_list(item))).alias("_rows")), "mix-level")
+
+    def whole(chunk: DataFrame) -> DataFrame:
+        return chunk.select(*columns[:4], F.inline("_rows")).select(*columns[:-1], F.round("p").alias("p"))
+
+    while most_chunks > 1:
+        chunk = settled(left.where("_chunks > 1"), _round_chunk)
+        done.append(whole(chunk.withColumn("_rows", F.slice("_rows", 1, F.size("_rows") - 1))))
         fewer = F.ceil(F.col("_chunks") / CHUNK)
         left = (chunk.select(*columns[:4], fewer.alias("_chunks"), F.pmod("_chunk", fewer).alias("_chunk"),
                              F.element_at("_rows", -1).alias("_r"))
                      .select(*columns[:4], "_r.doc_id", "_r.size", "_r.p", "_chunks", "_chunk"))
-        most_chunks = 0 if last else -(-most_chunks // CHUNK)
+        closing = closing.unionByName(left.where("_chunks = 1"))
+        most_chunks = -(-most_chunks // CHUNK)
         level += 1
+    done.append(whole(settled(closing, _close_chunk)))
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import defaultdict
 
@@ -57,6 +58,19 @@ def test_mix_meets_its_targets_and_repeats(docs, corpus, nothing):
     assert mixing.mixed_copies(nothing).count() == 0
 
 
+def test_short_documents_balance_a_long_one_beside_a_large_source(spark):
+    rng = random.Random(3)
+    sizes = [("large", 60)] * 4200 + [("small", rng.randint(50, 700)) for _ in range(500)] + [("small", 20000)]
+    rows = [(i, source, "w " * size) for i, (source, size) in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    for seed in (11, 12, 13):
+        taken, target = defaultdict(int), {}
+        for r in mixing.mixed_copies(docs, seed=seed).collect():
+            taken[r.source] += r.taken
+            target[r.source] = r.target
+        assert all(abs(taken[s] - target[s]) <= 60 for s in target), (seed, dict(taken), target)
+
+
 def test_surrogates_keep_identity_type_and_format(spark, nothing):
     # Names, numbers and addresses are made up for the test; the card number is a public test number.
     rows = [(1, "Mr. John Smith met Frau MEYER and Mr Smith; г-жа Анна Иванова wrote to J.Doe7@x.org, j.doe7@X.org."),
