@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from .common import saved
 
-WORD = r"\p{Lu}[\p{L}'-]+"
+# A closing 's is not part of a name.
+WORD = r"\p{Lu}(?:\p{L}|-(?=\p{L})|'(?=\p{L})(?![sS](?!\p{L})))+"
 MALE, FEMALE = "Mr|Herr|Monsieur|Señor|г-н", "Mrs|Ms|Frau|Madame|Señora|г-жа"
 E_MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 NUMBERS = "|".join([
@@ -23,8 +24,11 @@ NUMBERS = "|".join([
 ])
 TITLE_AND_NAME = rf"(?<![\p{{L}}])(?:{MALE}|{FEMALE})\.? {WORD}(?: {WORD})?"
 # The first character rules out most places of a text before anything else is tried.
-UNMAILED = rf"(?=[\d(+])(?:{NUMBERS})|(?=[{''.join(sorted({t[0] for t in f'{MALE}|{FEMALE}'.split('|')}))}]){TITLE_AND_NAME}"
+TITLED = rf"(?=[{''.join(sorted({t[0] for t in f'{MALE}|{FEMALE}'.split('|')}))}]){TITLE_AND_NAME}"
+UNMAILED = rf"(?=[\d(+])(?:{NUMBERS})|{TITLED}"
 PATTERN = f"{E_MAIL}|{UNMAILED}"
+# In a text with a name after a title, each other capitalised word may mention it again.
+PATTERN_AND_WORDS = rf"{PATTERN}|(?<!\p{{L}}){WORD}"
 # Sixteen syllables of each script, picked by the hexadecimal digits of a keyed hash.
 SYLLABLES = {
     "latin": "ba be da do ka ke la lo ma mi na ne ra ri ta vo",
@@ -54,11 +58,14 @@ def _kind(raw: Column) -> Column:
 
 
 def _parts(raw: Column) -> Column:
-    """(kind, text) of the parts that are replaced on their own: the words of a name, or the whole match."""
+    """(kind, text) of the parts that are replaced on their own: the words of a name, or the whole match.
+
+    A capitalised word without a title is a "mention", whose kind depends on the names in its text.
+    """
     words = F.split(raw, " ")
     given = F.when(raw.rlike(rf"^(?:{FEMALE})\b"), "given female").otherwise("given male")
     name = F.transform(words, lambda w, i: F.struct(
-        F.when(i == 0, F.lit(None)).when(i == F.size(words) - 1, "family").otherwise(given).alias("kind"), w.alias("raw")))
+        F.when(F.size(words) == 1, "mention").when(i == 0, F.lit(None)).when(i == F.size(words) - 1, "family").otherwise(given).alias("kind"), w.alias("raw")))
     kind = _kind(raw)
     return F.when(kind == "name", name).otherwise(F.array(F.struct(kind.alias("kind"), raw.alias("raw"))))
 
@@ -135,7 +142,8 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """doc_id, text with surrogates, and entities (how many mentions were replaced).
 
     Finds e-mail addresses, IPv4 addresses, phone numbers, valid payment card
-    numbers, and names after a title.  Surrogates keep the type, the digits'
+    numbers, names after a title, and further capitalised mentions of these
+    names in the same text.  Surrogates keep the type, the digits'
     layout, letter case, script, and the gender that a title tells.  ``key``
     decides them: the same key gives the same surrogates for the same corpus.
     Null texts stay null, and all other characters stay as they are.
@@ -143,14 +151,20 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     # Looking for addresses is the slow part, and needless in a text without an at sign.
     text = F.col("text")
     found = F.coalesce(F.when(text.contains("@"), text.rlike(PATTERN)).otherwise(text.rlike(UNMAILED)), F.lit(False))
+    cut = lambda pattern: F.struct(F.split("text", pattern, -1).alias("gaps"),
+                                   F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("matches"))
     held = docs.where(found).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.split("text", PATTERN, -1).alias("gaps"),
-        F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)).alias("matches"))
+        F.monotonically_increasing_id().alias("row"), "doc_id",
+        F.when(text.rlike(TITLED), cut(PATTERN_AND_WORDS)).otherwise(cut(PATTERN)).alias("_cut")).select(
+        "row", "doc_id", "_cut.gaps", "_cut.matches")
     held = saved(held, "with-entities")
     parts = (held.select("row", F.posexplode("matches").alias("at", "match"))
                  .select("row", "at", F.posexplode(_parts(F.col("match"))).alias("part", "_p"))
                  .select("row", "at", "part", "_p.kind", "_p.raw")
                  .withColumn("plain", _plain(F.col("kind"), F.col("raw"))))
+    named = F.min(F.when(F.col("kind") != "mention", F.col("kind"))).over(Window.partitionBy("row", "plain"))
+    parts = parts.withColumn("_named", named).withColumn(
+        "kind", F.when(F.col("kind") == "mention", F.col("_named")).otherwise(F.col("kind"))).drop("_named")
     parts = saved(parts, "mentions")
     table = surrogate_table(parts.where("kind is not null").select("kind", "plain"), key)
     new = F.coalesce(_formatted(F.col("kind"), F.col("raw"), F.col("surrogate")), F.col("raw"))

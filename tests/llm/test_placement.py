@@ -91,6 +91,20 @@ def test_surrogates_keep_identity_type_and_format(spark, nothing):
     assert surrogates.replace_entities(nothing, "key").count() == 0
 
 
+def test_further_mentions_of_a_name_are_replaced(spark):
+    # The names are made up for the test.
+    rows = [(1, "Mr Smith left. Later Smith called. Mr Smith's dog knew SMITH'S car, not Smithson."),
+            (2, "Mrs Ann O'Brien-Lee came; Ann and O'Brien-Lee stayed."), (3, "Smith called 10.1.2.3.")]
+    out = surrogates.replace_entities(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    got = {r.doc_id: r for r in out}
+    names = re.fullmatch(r"Mr (\w+) left\. Later (\w+) called\. Mr (\w+)'s dog knew (\w+)'S car, not Smithson\.", got[1].text)
+    assert {x.lower() for x in names.groups()} == {names[1].lower()} != {"smith"} and names[4].isupper()
+    assert got[1].entities == 4
+    given, family, given_again, again = re.fullmatch(r"Mrs (\w+) (\w+) came; (\w+) and (\w+) stayed\.", got[2].text).groups()
+    assert given == given_again != "Ann" and family == again and got[2].entities == 3
+    assert got[3].text.startswith("Smith called ") and got[3].entities == 1
+
+
 def test_surrogates_that_collide_are_drawn_again(spark):
     # 3,000 one-letter addresses in as many domains share few short surrogates.
     rows = [("email", f"a@d{i}.example.org") for i in range(3000)]
