@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .common import prepare_python, rows_near, rows_without, saved
 
-MESSAGE = "message long, owner long, count long, low_bits int, unary binary, low binary, ids array<long>"
+MESSAGE = "message long, owner long, count long, low_bits int, unary binary, low binary, first binary, ids array<long>"
 
 
 def one_space(text: Column) -> Column:
@@ -46,21 +46,28 @@ def golomb_decode(unary: bytes, low: bytes, count: int, low_bits: int) -> np.nda
 
 
 def _messages(bits: int, owners: int, most: int):
-    """Sender side: one message for each owner from every ``most`` documents at most."""
+    """Sender side: one message for each owner from every ``most`` documents at most.
+
+    A message holds each hash once, however many documents have it; ``first``
+    marks the ids where the next hash begins.
+    """
     span = -(-(1 << bits) // owners)
 
     def pack(ids: np.ndarray, prints: np.ndarray, number: int):
         order = np.argsort(prints, kind="stable")
         ids, prints = ids[order], prints[order]
+        first = np.append(True, prints[1:] != prints[:-1])
         cuts = np.searchsorted(prints, np.arange(owners + 1, dtype=np.uint64) * np.uint64(span))
         rows = []
         for owner in np.flatnonzero(np.diff(cuts)):
             part = slice(cuts[owner], cuts[owner + 1])
-            n = part.stop - part.start
+            sent = prints[part][first[part]]
+            n = len(sent)
             low_bits = max(0, int(math.log2(max(1, span // n))))
-            unary, low = golomb_encode(prints[part] - np.uint64(int(owner) * span), low_bits)
+            unary, low = golomb_encode(sent - np.uint64(int(owner) * span), low_bits)
             rows.append({"message": number + len(rows), "owner": int(owner), "count": int(n), "low_bits": low_bits,
-                         "unary": unary, "low": low, "ids": ids[part]})
+                         "unary": unary, "low": low, "first": np.packbits(first[part]).tobytes(),
+                         "ids": ids[part]})
         return rows
 
     def run(batches):
@@ -73,7 +80,7 @@ def _messages(bits: int, owners: int, most: int):
         def out(rows):
             return pa.RecordBatch.from_pylist(rows, schema=pa.schema([
                 ("message", pa.int64()), ("owner", pa.int64()), ("count", pa.int64()), ("low_bits", pa.int32()),
-                ("unary", pa.binary()), ("low", pa.binary()), ("ids", pa.list_(pa.int64()))]))
+                ("unary", pa.binary()), ("low", pa.binary()), ("first", pa.binary()), ("ids", pa.list_(pa.int64()))]))
 
         for batch in batches:
             prints = batch.column("print").to_numpy(zero_copy_only=False).view(np.uint64) >> np.uint64(64 - bits)
@@ -90,7 +97,7 @@ def _messages(bits: int, owners: int, most: int):
 
 
 def _repeats(group: pd.DataFrame) -> pd.DataFrame:
-    """Owner side: decode every message and mark the hashes that occur more than once."""
+    """Owner side: decode every message and mark the hashes that occur in more than one."""
     parts = [golomb_decode(*x) for x in zip(group["unary"], group["low"], group["count"], group["low_bits"])]
     values = np.concatenate(parts)
     order = np.argsort(values, kind="stable")
@@ -102,10 +109,16 @@ def _repeats(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _suspects(batches):
+    """Ids whose hash occurs again, in the same message or in another."""
+    bits = lambda x, count: np.unpackbits(np.frombuffer(x.as_py(), np.uint8))[:count] == 1
     for batch in batches:
-        ids = [x.values.to_numpy(zero_copy_only=False)[np.unpackbits(np.frombuffer(m.as_py(), np.uint8))[:len(x)] == 1]
-               for x, m in zip(batch.column("ids"), batch.column("marks"))]
-        yield pa.RecordBatch.from_pydict({"row": pa.array(np.concatenate(ids) if ids else [], pa.int64())})
+        found = []
+        for x, first, marks in zip(*(batch.column(n) for n in ("ids", "first", "marks"))):
+            ids = x.values.to_numpy(zero_copy_only=False)
+            at = np.cumsum(bits(first, len(ids))) - 1
+            again = np.bincount(at) > 1
+            found.append(ids[(again | bits(marks, len(again)))[at]])
+        yield pa.RecordBatch.from_pydict({"row": pa.array(np.concatenate(found) if found else [], pa.int64())})
 
 
 def duplicate_groups(docs: DataFrame, owner_load: int = 1 << 22, spare_bits: int = 8) -> DataFrame:
@@ -134,7 +147,7 @@ def duplicate_groups(docs: DataFrame, owner_load: int = 1 << 22, spare_bits: int
                  "fingerprint-messages")
     marks = (sent.select("message", "owner", "count", "low_bits", "unary", "low")
                  .groupBy("owner").applyInPandas(_repeats, "message long, marks binary"))
-    suspects = (sent.select("message", "ids").join(marks, "message").select("ids", "marks")
+    suspects = (sent.select("message", "ids", "first").join(marks, "message").select("ids", "first", "marks")
                     .mapInArrow(_suspects, "row long").withColumnRenamed("row", "doc_id"))
     # Copies of one text meet in the map-side aggregation, so a huge group
     # costs one row for each partition.

@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sessionwatch.llm import exact_dedup, induced_sort, repeats, similarity
+from sessionwatch.llm import common, exact_dedup, induced_sort, repeats, similarity
 
 
 def test_exact_groups_equal_brute_force(docs, corpus):
@@ -22,6 +22,13 @@ def test_exact_groups_equal_brute_force(docs, corpus):
         assert all(r.kept == (r.doc_id == r.keep_id) for r in got) and len(got) == len(corpus)
 
 
+def test_a_message_holds_each_fingerprint_once(spark):
+    common.prepare_python(spark)
+    prints = spark.range(0, 3000, 1, 2).selectExpr("id row", "shiftleft(id % 3, 60) print")
+    sent = prints.mapInArrow(exact_dedup._messages(20, 1, 1 << 22), exact_dedup.MESSAGE).collect()
+    assert [r["count"] for r in sent] == [3, 3] and sum(len(r.ids) for r in sent) == 3000
+
+
 def test_one_of_repeated_rows_stays(docs, corpus, nothing):
     twice = docs.unionByName(docs.where("doc_id % 3 = 0"))
     kept = exact_dedup.without_copies(twice)
