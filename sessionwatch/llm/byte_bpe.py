@@ -12,18 +12,13 @@ import base64
 import os
 import struct
 from collections.abc import Iterator
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from .common import prepare_python
-
-
-# The split pattern that belongs to the vocabulary.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED = 200_000
+from .word_cache import WordCache
 
 
 def rank_file(tokenizer_dir: str | None = None) -> str:
@@ -75,51 +70,23 @@ def model_bytes(tokens: list[bytes]) -> bytes:
     return b"".join(_field(1, p) for p in pieces) + _field(2, trainer) + _field(3, normaliser)
 
 
-class ByteBpe:
+class ByteBpe(WordCache):
     """Encodes texts, keeping the ids of the words that it has met."""
 
     def __init__(self, tokens: list[bytes]):
-        import regex
         import sentencepiece
 
-        self.pre_tokens = regex.compile(PRE_TOKEN).findall
-        self.gap = regex.compile(r" (?:\s|$)").search
+        super().__init__()
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(tokens))
         # A pre-token that is an entry itself is that entry, also where merging doesn't lead to it.
         entries = [_letters(t) for t in tokens]
         merged = self.model.encode(entries, num_threads=1)
         self.entries = {x: [i] for i, (x, ids) in enumerate(zip(entries, merged)) if ids != [i]}
-        self.known: dict[str, list[int]] = {}
-
-    def words(self, text: str) -> list[str]:
-        """Parts that no pre-token crosses.
-
-        Before a character that isn't white space, a space always begins a
-        pre-token, so a text without other spaces can be cut at each of them.
-        """
-        if self.gap(text):
-            return self.pre_tokens(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + x for x in rest]]
-
-    def learn(self, words: list[str]) -> None:
-        """Encode every pre-token of new words, each on its own."""
-        parts = [self.pre_tokens(w) for w in words]
-        letters = [_letters(x.encode()) for row in parts for x in row]
+
+    def encode_parts(self, parts: list[str]) -> list[list[int]]:
+        letters = [_letters(x.encode()) for x in parts]
         ids = self.model.encode(letters, num_threads=1)
-        if self.entries:
-            ids = [self.entries.get(x, y) for x, y in zip(letters, ids)]
-        each = iter(ids)
-        for word, row in zip(words, parts):
-            self.known[word] = list(chain.from_iterable(islice(each, len(row))))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        rows = [self.words(x) for x in texts]
-        if len(self.known) > CACHED:
-            self.known = {}
-        self.learn(list(set(chain.from_iterable(rows)) - self.known.keys()))
-        known = self.known.__getitem__
-        return [np.fromiter(chain.from_iterable(map(known, row)), np.int32) for row in rows]
+        return [self.entries.get(x, y) for x, y in zip(letters, ids)] if self.entries else ids
 
 
 _ready: dict[int, ByteBpe] = {}

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, exact_dedup, language, mixing, neighbours, quality, repeats, sharding, similarity, surrogates
+from . import (bpe_automaton, byte_bpe, exact_dedup, fill_middle, language, mixing, neighbours, quality, repeats, sharding,
+               similarity, surrogates)
 from .common import documents, saved
 
 
@@ -87,3 +88,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def private_surrogates(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
     """Every document with personal data replaced by surrogates."""
     return surrogates.replace_entities(documents(spark, data_dir), key)
+
+
+def automaton_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """English byte-level BPE ids of every document and the text they decode to, as digests."""
+    vocabulary = bpe_automaton.read_vocabulary(bpe_automaton.vocabulary_file(tokenizer_dir))
+    coded = bpe_automaton.decode(bpe_automaton.encode(documents(spark, data_dir), vocabulary), vocabulary)
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def middle_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and put back again, as digests."""
+    cut = fill_middle.restore(fill_middle.fill_in_middle(documents(spark, data_dir)))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2("text", 256).alias("restored_sha256"))

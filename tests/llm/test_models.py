@@ -4,14 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sessionwatch.llm import byte_bpe, language, neighbours, quality
+from sessionwatch.llm import byte_bpe, language, neighbours, quality, word_cache
 from sessionwatch.llm.common import documents
 
 
 def test_token_ids_equal_those_of_merging_by_rank(docs, corpus, nothing):
     import tiktoken
     tokens = byte_bpe.read_ranks(byte_bpe.rank_file())
-    plain = tiktoken.Encoding("plain", pat_str=byte_bpe.PRE_TOKEN, special_tokens={},
+    plain = tiktoken.Encoding("plain", pat_str=word_cache.PRE_TOKEN, special_tokens={},
                               mergeable_ranks={t: i for i, t in enumerate(tokens)})
     odd = ["\0a\0", "<unk> <|endoftext|>", "a  b   c \n\n d\n \n", " ", "x 　y", "'s'S don't", "▁"]
     rows = [(i, t) for i, t in enumerate(odd + [r[1] for r in corpus])]
