@@ -18,6 +18,8 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
+from operator import getitem
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +105,24 @@ class TokenAutomaton:
         return False
 
 
+class State(dict):
+    """A state over bytes: the next state by byte, and the last token of the prefixes that lead here.
+
+    ``borders`` has, for each token border from which a token may still be
+    under way, the token before it and the place in the token tree.
+    """
+
+    __slots__ = ("bpe", "borders", "last", "size")
+
+    def __init__(self, bpe: AutomatonBpe, borders: tuple, last: int, size: int):
+        super().__init__()
+        self.bpe, self.borders, self.last, self.size = bpe, borders, last, size
+
+    def __missing__(self, byte: int) -> State:
+        self[byte] = state = self.bpe.step(self.borders, byte)
+        return state
+
+
 class AutomatonBpe(WordCache):
     """Encodes words by table look-ups, one for each byte."""
 
@@ -123,23 +143,13 @@ class AutomatonBpe(WordCache):
                     self.ends.append(-1)
                 node = self.children[key]
             self.ends[node] = token
-        self.clear()
-
-    def clear(self) -> None:
-        """Forget all states but the start, in which no token has been read."""
-        start = ((-1, 0),)
-        self.table: dict[int, int] = {}
-        self.states, self.numbers, self.last = [start], {start: 0}, [-1]
-
-    def step(self, state: int, byte: int) -> int:
-        """Work out one transition.
+        self.states: dict[tuple, State] = {}
+        self.start = State(self, ((-1, 0),), -1, 0)
 
-        A state holds, for each token border from which a token may still be
-        under way, the token before the border and the place in the token
-        tree.  Exactly one of them ends a token that may stand there.
-        """
+    def step(self, borders: tuple, byte: int) -> State:
+        """Work out one transition: exactly one border begins a token that ends here and may stand there."""
         here, last = [], -1
-        for before, node in self.states[state]:
+        for before, node in borders:
             node = self.children.get(node << 8 | byte, -1)
             if node < 0:
                 continue
@@ -148,28 +158,20 @@ class AutomatonBpe(WordCache):
             if token >= 0 and (before < 0 or self.automaton.follows(before, token)):
                 last = token
         target = (*here, (last, 0))
-        if target not in self.numbers:
+        if target not in self.states:
             if len(self.states) >= MOST_STATES:
-                self.clear()
-                state = -1
-            self.numbers[target] = len(self.states)
-            self.states.append(target)
-            self.last.append(last)
-        number = self.numbers[target]
-        if state >= 0:
-            self.table[state << 8 | byte] = number
-        return number
+                self.states = {}
+                self.start.clear()
+            self.states[target] = State(self, target, last, len(self.tokens[last]))
+        return self.states[target]
 
     def encode_word(self, word: bytes) -> list[int]:
-        state, lasts = 0, []
-        for byte in word:
-            number = self.table.get(state << 8 | byte)
-            state = self.step(state, byte) if number is None else number
-            lasts.append(self.last[state])
+        path = list(accumulate(word, getitem, initial=self.start))
         ids, end = [], len(word)
         while end:
-            ids.append(lasts[end - 1])
-            end -= len(self.tokens[ids[-1]])
+            state = path[end]
+            ids.append(state.last)
+            end -= state.size
         return ids[::-1]
 
     def encode_parts(self, parts: list[str]) -> list[list[int]]:

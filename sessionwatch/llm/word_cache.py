@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 
 # The split pattern that belongs to the byte-level vocabularies.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED = 200_000
+CACHED = 150_000
 
 
 class WordCache:
@@ -19,7 +19,9 @@ class WordCache:
 
         self.pre_tokens = regex.compile(PRE_TOKEN).findall
         self.gap = regex.compile(r" (?:\s|$)").search
+        # Words met lately, and those from before; the latter are dropped when the former are many.
         self.known: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
 
     def encode_parts(self, parts: list[str]) -> list[list[int]]:
         """The ids of each pre-token, encoded on its own."""
@@ -37,15 +39,20 @@ class WordCache:
         return [first, *[" " + x for x in rest]]
 
     def learn(self, words: list[str]) -> None:
+        """Encode new words; their pre-tokens are kept too, as they are often words themselves."""
         parts = [self.pre_tokens(w) for w in words]
-        each = iter(self.encode_parts([x for row in parts for x in row]))
+        new = [x for x in set(chain.from_iterable(parts)) if x not in self.known]
+        self.known.update(zip(new, self.encode_parts(new)))
         for word, row in zip(words, parts):
-            self.known[word] = list(chain.from_iterable(islice(each, len(row))))
+            if len(row) != 1:
+                self.known[word] = list(chain.from_iterable(map(self.known.__getitem__, row)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         rows = [self.words(x) for x in texts]
         if len(self.known) > CACHED:
-            self.known = {}
-        self.learn([x for x in set(chain.from_iterable(rows)) if x not in self.known])
+            self.known, self.older = {}, self.known
+        new = [x for x in set(chain.from_iterable(rows)) if x not in self.known]
+        self.known.update((x, self.older[x]) for x in new if x in self.older)
+        self.learn([x for x in new if x not in self.known])
         known = self.known.__getitem__
         return [np.fromiter(chain.from_iterable(map(known, row)), np.int32) for row in rows]
