@@ -131,19 +131,22 @@ def _feature_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def train(labelled: DataFrame, most_texts: int = 4000) -> QualityModel | None:
-    """Fit on ``labelled`` (text, good as boolean).
+    """Fit on ``labelled`` (doc_id, text, good as boolean).
 
-    The log-count ratios count every row.  The linear model is fitted on at
-    most ``most_texts`` rows chosen by hash, of which every fourth sets the
-    scale of the scores instead.  Rows without a label are left out; without
-    rows of both classes there is no model (None).
+    The log-count ratios count every row.  The linear model is fitted on the
+    texts of at most ``most_texts`` ids chosen by hash, of which every fourth
+    sets the scale of the scores instead.  Only counts and bitmaps of features
+    leave the tasks.  Rows without an id or a label are left out; without rows
+    of both classes there is no model (None).  Repeated rows count each time.
     """
     prepare_python(labelled.sparkSession)
-    rows = labelled.select("text", "good").where("good is not null")
-    counts = (rows.mapInArrow(_class_counts, "feature long, bad long, good long").groupBy("feature")
+    rows = labelled.select("doc_id", "text", "good").where("doc_id is not null and good is not null")
+    counts = (rows.select("text", "good").mapInArrow(_class_counts, "feature long, bad long, good long").groupBy("feature")
                   .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toPandas())
-    sample = (rows.orderBy(F.xxhash64("text"), "good").limit(most_texts)
-                  .mapInArrow(_feature_sets, "good boolean, features binary").collect())
+    chosen = rows.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts)
+    sample = (rows.join(F.broadcast(chosen), "doc_id").select("text", "good")
+                  .mapInArrow(_feature_sets, "good boolean, features binary").toPandas()
+                  .sort_values(["good", "features"]).sample(frac=1, random_state=5).to_dict("records"))
     good = np.array([r["good"] for r in sample], bool)
     if good.all() or not good.any():
         return None
