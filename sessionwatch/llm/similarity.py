@@ -92,17 +92,27 @@ def _signatures(width: int, bands: int, rows: int):
     return run
 
 
+def pack_hashes(hashes: np.ndarray) -> bytes:
+    """The lower 48 bits of each hash."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpack_hashes(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return wide.view("<u8").ravel()
+
+
 def _shingle_sets(width: int):
-    """doc_id, content and the sorted set of shingle hashes."""
+    """doc_id, content and the sorted set of shingle hashes, of which six bytes each are kept."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, borders in text_runs(batch):
                 shingles, cuts, whole = word_shingles(data, borders, width)
-                sets = [np.unique(shingles[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
-                ends = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
+                sets = [pack_hashes(np.unique(shingles[a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, end - row), pa.array(whole.view(np.int64)),
-                     pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets).view(np.int64)))],
+                     pa.array(sets, pa.binary())],
                     names=["doc_id", "content", "set"])
 
     return run
@@ -156,7 +166,8 @@ def _verify(threshold: float):
     def run(table: pa.Table) -> pa.Table:
         names = ["bucket", "low", "high", "part", "content", "copies"]
         plain = {n: table.column(n).to_numpy() for n in names}
-        lists = {n: [x.values.to_numpy() for x in table.column(n)] for n in ("set", "buckets")}
+        lists = {"set": [unpack_hashes(x) for x in table.column("set").to_pylist()],
+                 "buckets": [x.values.to_numpy() for x in table.column("buckets")]}
         order = np.lexsort([plain["high"], plain["low"], plain["bucket"]])
         key = np.stack([plain[n][order] for n in names[:3]])
         cuts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
@@ -201,16 +212,16 @@ def similar_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5, reca
     buckets = (placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), *members).where("size > 1")
                      .groupBy("size", "_m0", "_m1").agg(F.min("bucket").alias("bucket")).select("bucket", "size"))
     placed = saved(placed.join(buckets, "bucket"), "bucket-members")
-    wanted = placed.groupBy("content").agg(F.collect_list("bucket").alias("buckets")).join(nodes.drop("bands"), "content")
-    wanted = saved(wanted, "candidates")
-    sets = (rows_near(texts, wanted).mapInArrow(_shingle_sets(width), "doc_id long, content long, set array<long>")
-            .join(wanted, ["doc_id", "content"]))
     # A bucket of many texts is cut in parts, and each two parts meet in a block.
     parts = F.ceil(F.col("size") / BLOCK).cast("int")
     part = F.pmod(F.xxhash64("content"), parts).cast("int")
+    places = F.collect_list(F.struct("bucket", parts.alias("parts"), part.alias("part")))
+    wanted = saved(placed.groupBy("content").agg(places.alias("places")).join(nodes.drop("bands"), "content"), "candidates")
+    sets = (rows_near(texts, wanted).mapInArrow(_shingle_sets(width), "doc_id long, content long, set binary")
+            .join(wanted, ["doc_id", "content"]))
     load = placed.join(nodes.select("content", "shingles"), "content").agg(F.sum(F.col("shingles") * parts)).first()[0]
     lanes = (load or 0) // LANE_VALUES + 1
-    blocks = (sets.join(placed.select("content", "bucket", parts.alias("parts"), part.alias("part")), "content")
+    blocks = (sets.select("set", "content", "copies", F.col("places.bucket").alias("buckets"), F.inline("places"))
                   .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                   .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
                           "part", "content", "copies", "set", "buckets")
