@@ -162,12 +162,18 @@ def duplicate_groups(docs: DataFrame, owner_load: int = 1 << 22, spare_bits: int
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, as they are; of rows that repeat doc_id and text, one stays."""
-    groups = saved(duplicate_groups(docs), "duplicates")
+    """The documents that stay, as they are, with one row for each text.
+
+    Where rows with different texts share a doc_id, each is judged by its own
+    text.  Rows with a null doc_id all stay, as nothing names them.
+    """
+    groups = saved(duplicate_groups(docs).where("doc_id is not null"), "duplicates")
+    shared = saved(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "shared-ids")
     kept = rows_without(docs, groups.where("not kept"))
-    repeated = groups.where("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    repeated = saved(repeated.select("doc_id"), "repeated-rows")
-    if repeated.isEmpty():
+    if shared.isEmpty():
         return kept
-    again = rows_near(kept, repeated).join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return rows_without(kept, repeated).unionByName(again.select(docs.columns))
+    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
+    again = rows_near(docs, shared).select("doc_id", F.sha2(one_space(F.col("text")), 256).alias("text_sha256"), row)
+    stay = groups.where("kept").join(shared, "doc_id", "left_semi").select("doc_id", "text_sha256").distinct()
+    again = again.join(stay, ["doc_id", "text_sha256"]).dropDuplicates(["doc_id", "text_sha256"]).select("row.*")
+    return rows_without(kept, shared).unionByName(again)

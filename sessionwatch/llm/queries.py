@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,12 +56,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(docs, model).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality of every document, learned from the labelled ones of three quarters of them."""
+def quality_scores(spark: SparkSession, data_dir: str, most_labels: int = 50_000) -> DataFrame:
+    """Quality of every document, learned from at most ``most_labels`` labelled ones of three quarters of them."""
     docs = documents(spark, data_dir)
-    labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet")).select("doc_id", "quality")
-    learned = docs.where(~_held_out()).select("doc_id", "text").join(labels, "doc_id")
-    model = quality.train(learned.select("text", (F.col("quality") == 1).alias("good")))
+    labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet")).where("quality is not null").where(~_held_out())
+    # Few enough to be broadcast, so that no text is shuffled.
+    chosen = saved(labels.select("doc_id", (F.col("quality") == 1).alias("good"))
+                         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels), "chosen-labels")
+    model = quality.train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     return quality.score(docs, model).select("doc_id", _held_out().alias("held_out"), "score",
                                              (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
@@ -85,8 +88,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("_spans", F.lit(0)).alias("n_spans"), F.coalesce("_kept", "_whole").alias("kept_sha256"))
 
 
-def private_surrogates(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
-    """Every document with personal data replaced by surrogates."""
+def private_surrogates(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with personal data replaced by surrogates.
+
+    The secret key comes from the argument or the session's setting
+    ``spark.sessionwatch.surrogateKey``.  Without either, each run draws its
+    own, so that nobody can test guesses, and surrogates differ between runs.
+    """
+    key = key or spark.conf.get("spark.sessionwatch.surrogateKey", None) or secrets.token_hex(32)
     return surrogates.replace_entities(documents(spark, data_dir), key)
 
 

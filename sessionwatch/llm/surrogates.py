@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from .common import saved
 
+# Loops over groups are possessive (++), as Java's other ones recurse and fail on long words.
 # A closing 's is not part of a name.
-WORD = r"\p{Lu}(?:\p{L}|-(?=\p{L})|'(?=\p{L})(?![sS](?!\p{L})))+"
+WORD = r"\p{Lu}(?:\p{L}|-(?=\p{L})|'(?=\p{L})(?![sS](?!\p{L})))++"
 MALE, FEMALE = "Mr|Herr|Monsieur|Señor|г-н", "Mrs|Ms|Frau|Madame|Señora|г-жа"
-E_MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+E_MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 NUMBERS = "|".join([
     r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",      # IPv4 address
     r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",                 # phone, area in brackets

@@ -111,3 +111,14 @@ def test_surrogates_that_collide_are_drawn_again(spark):
     table = surrogates.surrogate_table(spark.createDataFrame(rows, "kind string, plain string"), "key").collect()
     assert len(table) == 3000 == len({r.surrogate for r in table})
     assert not {r.surrogate for r in table} & {r.plain for r in table}
+
+
+def test_surrogates_of_very_long_words(spark):
+    """Made-up names, addresses and numbers of a million characters."""
+    size = 1_000_000
+    texts = {1: "Mr Smith saw B" + "a" * size, 2: "to x@" + "a." * (size // 2) + "com now", 3: "1" * size,
+             4: "Mr B" + "o" * size + " left", 5: "a@" + "b" * size, 6: "1 " * (size // 2)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in surrogates.replace_entities(rows, "key").select("doc_id", "text").collect()}
+    assert "Smith" not in got[1] and got[1].endswith("a" * size) and "a.a.a" not in got[2]
+    assert got[3] == texts[3] and "ooo" not in got[4] and got[5] == texts[5] and got[6] == texts[6]
