@@ -1,12 +1,14 @@
 """From raw documents to training tokens, one stage after the other.
 
 Each stage takes the session, the documents that the stage before kept, and
-the folder with the tables.  All but the last return documents again.
+the folder with the tables.  All but the last return documents again, with all
+of their columns.  Stages never lose a text because another row has its doc_id
+or because it has none; an empty table stays empty.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionwatch.llm import byte_bpe, exact_dedup, language, mixing, similarity
@@ -15,10 +17,16 @@ from sessionwatch.llm.common import documents, rows_without, saved
 LEAST_LANGUAGE_SCORE = 0.4
 
 
+def without_rejected(docs: DataFrame, judged: DataFrame, rejected: Column) -> DataFrame:
+    """Drop the ids of which every row in ``judged`` is rejected; rows with a null id stay."""
+    ids = judged.groupBy("doc_id").agg(F.min(rejected).alias("rejected")).where("rejected")
+    return rows_without(docs, ids)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those that look like none of the known languages."""
     found = language.identify(docs, language.train(docs))
-    return rows_without(docs, found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE)))
+    return without_rejected(docs, found, (F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,14 +36,18 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def unlike_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each class that shares most runs of five words."""
-    return rows_without(docs, similarity.similar_groups(docs).where("doc_id != class_id"))
+    return without_rejected(docs, similarity.similar_groups(docs), F.col("doc_id") != F.col("class_id"))
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or drop documents so that the sources reach their target weights."""
-    copies = mixing.mixed_copies(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies.where("_copies > 0"), docs["doc_id"] == F.col("_id"))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    """Repeat or drop documents so that the sources reach their target weights.
+
+    Rows that share an id, or have none, get the largest number of copies of any of them.
+    """
+    copies = mixing.mixed_copies(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    taken = rows.join(copies, F.col("row.doc_id").eqNullSafe(copies["doc_id"]))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
