@@ -95,7 +95,7 @@ def output_column(spark: SparkSession, networks: dict[int, list[Layer]], model_c
                 out[i] = row
         return out
 
-    return _output(model_col, vector_col)
+    return _output.asNondeterministic()(model_col, vector_col)
 
 
 def score_column(spark: SparkSession, networks: dict[int, list[Layer]], model_col: Column,
@@ -136,4 +136,5 @@ def score_column(spark: SparkSession, networks: dict[int, list[Layer]], model_co
         res[~valid] = None
         return res
 
-    return _score(model_col, vector_col)
+    # Spark copies deterministic columns into filters on them, and would run the network again.
+    return _score.asNondeterministic()(model_col, vector_col)

@@ -141,12 +141,13 @@ def extreme_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unscaled inputs of the single worst and best scoring event per model."""
     dets, rows = _detector_rows(spark, data_dir, True, True)
     scored = D.score_rows(spark, rows, dets).where(F.col("score").isNotNull())
-    worst = Window.partitionBy("model").orderBy(F.col("score").desc(), "sessionID", "seq")
-    best = Window.partitionBy("model").orderBy(F.col("score").asc(), "sessionID", "seq")
-    pick = lambda w, name: (scored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-                            .select("model", F.lit(name).alias("which"), "seq",
-                                    F.col("score").alias("anomalyScore"), "vector"))
-    return pick(worst, "worst").unionByName(pick(best, "best"))
+    event = ["sessionID", "seq", "score", "vector"]
+    # As in a descending order, NaN comes before all other scores.
+    worst = F.min(F.struct(~F.isnan("score"), -F.col("score"), *event))
+    best = F.min(F.struct(F.col("score").alias("least"), *event))
+    ends = scored.groupBy("model").agg(worst.alias("worst"), best.alias("best"))
+    both = F.array(*(F.struct(F.lit(n).alias("which"), *(F.col(n)[c].alias(c) for c in event)) for n in ("worst", "best")))
+    return ends.select("model", F.inline(both)).select("model", "which", "seq", F.col("score").alias("anomalyScore"), "vector")
 
 
 def explain_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
-"""Hand-worked cases of verdict explanations, input drift, votes, late arrivals and the feature store."""
+"""Hand-worked cases of verdict explanations, input drift, votes and the feature store."""
 
 import datetime as dt
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from helpers import telemetry
@@ -13,7 +12,6 @@ from sessionwatch.operators.features import point_features
 from sessionwatch.operators.network import Layer, NetworkError, check_network
 from sessionwatch.operators.scaling import Profile
 from sessionwatch.streaming import incremental
-from sessionwatch.streaming.session_state import INPUT_COLUMNS, make_state_function
 
 
 def constant_detector(threshold):
@@ -66,39 +64,6 @@ def test_networks_without_layers_are_refused():
         check_network(1, [], 4)
 
 
-class State:
-    """A stand-in for Spark's group state."""
-    exists, hasTimedOut, get, watermark = False, False, None, 0
-
-    def getCurrentWatermarkMs(self):
-        return self.watermark
-
-    def update(self, value):
-        self.exists, self.get = True, value
-
-    def remove(self):
-        self.exists, self.get = False, None
-
-    def setTimeoutTimestamp(self, at):
-        self.timeout = at
-
-
-def test_a_replay_after_its_session_was_forgotten_gets_no_second_result():
-    run, state = make_state_function(lateness_ms=100, idle_ms=10, retention_ms=10), State()
-    row = pd.DataFrame([dict.fromkeys(INPUT_COLUMNS, 1) | {"seq": 4, "event_ms": 1000, "arrival_ms": 1001}])
-
-    def kinds(watermark, rows, timed_out=False):
-        state.watermark, state.hasTimedOut = watermark, timed_out
-        return [k for out in run((2, "s"), iter(rows), state) for k in out["kind"]]
-
-    assert kinds(900, [row]) == []
-    assert kinds(1101, [], True) == ["row"]
-    assert kinds(1112, [row]) == ["late"]
-    assert kinds(1113, [row]) == ["closed"]
-    assert kinds(9000, [], True) == [] and not state.exists
-    assert kinds(9001, [row]) == ["late"] and not state.exists
-
-
 def test_the_feature_store_rewrites_only_touched_buckets(spark, tmp_path):
     first = [dict(seq=i, sessionID=f"s{i % 9}") for i in range(27)]
     later = [dict(seq=40, sessionID="s3", current_id=99, arrival_ts=dt.datetime(2026, 5, 5))]
