@@ -13,6 +13,7 @@ worked out when first needed and then looked up in a table of bounded size.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -162,6 +163,7 @@ class AutomatonBpe(WordCache):
             if len(self.states) >= MOST_STATES:
                 self.states = {}
                 self.start.clear()
+                gc.collect()
             self.states[target] = State(self, target, last, len(self.tokens[last]))
         return self.states[target]
 
@@ -208,12 +210,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = spark.sparkContext.broadcast(AutomatonBpe(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _texts(batches):
-            rows = shared.value.encode(part.column("text").fill_null("").to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([len(x) for x in rows], pa.int64()),
-                 pa.array([x.astype("<u4").tobytes() for x in rows], pa.binary())],
-                names=["doc_id", "n_tokens", "ids"])
+        # The collector would walk over all words and states again and again; only dropped states need it.
+        gc.disable()
+        try:
+            for part in _texts(batches):
+                rows = shared.value.encode(part.column("text").fill_null("").to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array([len(x) for x in rows], pa.int64()),
+                     pa.array([x.astype("<u4").tobytes() for x in rows], pa.binary())],
+                    names=["doc_id", "n_tokens", "ids"])
+        finally:
+            gc.enable()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary")
 
