@@ -68,15 +68,18 @@ def add_lines(lines: DataFrame, run: int, store: str) -> None:
     spark = lines.sparkSession
     if run in completed_runs(spark, store):
         return
-    parsed = parse_log_lines(lines)
     bucket = F.pmod(F.xxhash64("log_file"), F.lit(BUCKETS)).cast("int")
-    new = (typed_rows(parsed).unionByName(quarantine(parsed).dropDuplicates(["log_file", "line_no"]), allowMissingColumns=True)
-           .withColumn("run", F.lit(run)).withColumn("bucket", bucket))
     touched = [r.bucket for r in lines.select(bucket.alias("bucket")).distinct().collect()]
-    known = stored_lines(spark, store).where(F.col("bucket").isin(touched)).select("bucket", "log_file", "line_no")
+    known = stored_lines(spark, store).where(F.col("bucket").isin(touched)).select("log_file", "line_no")
     folder = f"{run}-{uuid.uuid4().hex}"
-    new = new.join(known, ["bucket", "log_file", "line_no"], "left_anti").select(*LINE_SCHEMA.fieldNames())
-    new.write.partitionBy("bucket").parquet(os.path.join(store, "runs", folder))
+    # Parsed once, for valid and invalid lines.
+    parsed = parse_log_lines(lines.join(known, ["log_file", "line_no"], "left_anti")).persist()
+    try:
+        new = typed_rows(parsed).unionByName(quarantine(parsed).dropDuplicates(["log_file", "line_no"]), allowMissingColumns=True)
+        new = new.withColumn("run", F.lit(run)).withColumn("bucket", bucket).select(*LINE_SCHEMA.fieldNames())
+        new.write.partitionBy("bucket").parquet(os.path.join(store, "runs", folder))
+    finally:
+        parsed.unpersist()
     (spark.createDataFrame([(run, folder)], PROGRESS_SCHEMA).coalesce(1)
           .write.mode("append").parquet(os.path.join(store, "progress")))
 
