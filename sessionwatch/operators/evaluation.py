@@ -166,15 +166,20 @@ def roc_auc(labelled: DataFrame) -> DataFrame:
         "model", "anomalyScore", "true_anomaly")
     ties = rows.groupBy("model", "anomalyScore").agg(
         F.count(F.lit(1)).alias("_c"), F.count_if(F.col("true_anomaly") == 1).alias("_p"))
-    ties = ordered_total(ties, ["model"], [F.col("anomalyScore")], "_c", "_end")
+    return rank_auc(ties, ["model"], "anomalyScore")
+
+
+def rank_auc(ties: DataFrame, group_cols: list[str], value: str) -> DataFrame:
+    """Per group positives, negatives and AUC, from the rows (``_c``) and positive rows (``_p``) at each value."""
+    ties = ordered_total(ties, group_cols, [F.col(value)], "_c", "_end")
     avg_rank = F.col("_end") - (F.col("_c") - 1) / 2.0
-    per_model = ties.groupBy("model").agg(
+    per_group = ties.groupBy(*group_cols).agg(
         F.sum(F.col("_p") * avg_rank).alias("_rank_sum"),
         F.sum("_p").alias("positives"),
         (F.sum("_c") - F.sum("_p")).alias("negatives"))
     p, n = F.col("positives").cast("double"), F.col("negatives").cast("double")
     auc = F.when((p > 0) & (n > 0), (F.col("_rank_sum") - p * (p + 1) / 2.0) / (p * n))
-    return per_model.select("model", p.cast("long").alias("positives"), n.cast("long").alias("negatives"),
+    return per_group.select(*group_cols, p.cast("long").alias("positives"), n.cast("long").alias("negatives"),
                             auc.alias("auc"))
 
 
@@ -358,7 +363,7 @@ __all__ = [
     "metrics_from_counts", "recall_by_scenario", "evaluation_report", "score_summary", "ranked_scores",
     "reflag_scores", "roc_auc", "benign_score_threshold", "approx_score_quantiles", "session_risk",
     "daily_flag_rate", "map_fanout_sessions", "unlabelled_sessions", "score_coverage", "apply_thresholds",
-    "null_safe_join", "threshold_sweep", "detector_drift",
+    "null_safe_join", "threshold_sweep", "detector_drift", "rank_auc",
 ]
 
 

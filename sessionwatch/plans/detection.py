@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionwatch.functions.columns import at_point, is_finite
+from sessionwatch.operators import agreement as G
 from sessionwatch.operators import detection as D
 from sessionwatch.operators import explain as X
 from sessionwatch.operators import splits as S
 from sessionwatch.operators.evaluation import session_labels
 from sessionwatch.operators.features import point_features, training_features
+from sessionwatch.operators.importance import input_importance
 from sessionwatch.operators.integrity import integrity
 from sessionwatch.operators.ordered import exact_quantiles
 from sessionwatch.operators.scaling import scaler_frame, standardize_within
 from sessionwatch.schemas import WIDE_PROFILE
 from sessionwatch.session import output_path
-from sessionwatch.sources import read_detector, read_session_map, read_table, read_telemetry
+from sessionwatch.sources import read_detector, read_scores, read_session_map, read_table, read_telemetry
 from sessionwatch.sources.sinks import write_and_reload, write_table
 
 SPLIT_POINT = 2
@@ -172,6 +174,24 @@ def combine_detector_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.voting_metrics(moves, session_labels(read_session_map(spark, data_dir)), len(models))
 
 
+def live_offline_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, how often the stored live verdicts agree with a new offline run.
+
+    Writes the pairs whose verdicts differ, with both scores.
+    """
+    pairs = G.verdict_pairs(read_scores(spark, data_dir), batch_detect(spark, data_dir))
+    pairs = write_and_reload(spark, pairs, output_path(spark, "verdict_pairs"))
+    write_table(pairs.where(F.col("live_flag") != F.col("offline_flag")).where(F.col("seq").isNotNull()),
+                output_path(spark, "verdict_differences"))
+    return G.agreement(pairs)
+
+
+def detector_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each detector input's error, and the rest without it, ranks hostile sessions above benign ones."""
+    labels = session_labels(read_session_map(spark, data_dir))
+    return input_importance(spark, read_telemetry(spark, data_dir), labels, D.load_detectors(*read_detector(spark, data_dir)))
+
+
 def detector_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness and consistency of every stored detector."""
     return integrity(*read_detector(spark, data_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sessionwatch.operators import evaluation as ev
 from sessionwatch.operators.detection import detect, load_detectors
+from sessionwatch.operators.intervals import metric_intervals
 from sessionwatch.session import output_path
 from sessionwatch.sources import (
     read_detector, read_log_lines, read_scores, read_session_map, read_table, read_telemetry,
@@ -148,6 +149,11 @@ def detector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.detector_drift(_labelled(spark, data_dir), read_table(spark, data_dir, "detector_meta"))
 
 
+def detection_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model precision, recall and F1 with 95% intervals over sessions."""
+    return metric_intervals(_labelled(spark, data_dir))
+
+
 def time_to_first_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and hostile session, the first flagged command and the delay until it."""
     moves = at_point(read_telemetry(spark, data_dir), 2).select("sessionID", "current_id", "timestamp")

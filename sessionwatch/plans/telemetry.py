@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionwatch.operators import audits as A
+from sessionwatch.operators import concurrency
 from sessionwatch.operators import evaluation as ev
 from sessionwatch.operators.features import (
     FEATURE_TABLE_COLUMNS, FEATURE_TYPES, POINT_COLUMNS, point_features,
@@ -16,7 +17,7 @@ from sessionwatch.operators.features import (
 from sessionwatch.session import output_path
 from sessionwatch.sources import read_log_lines, read_session_map, read_telemetry
 from sessionwatch.sources.logs import VALID_COLUMNS, parse_log_lines, quarantine, typed_rows
-from sessionwatch.sources.sinks import write_table
+from sessionwatch.sources.sinks import write_and_reload, write_table
 
 
 def _features(spark: SparkSession, data_dir: str, point: int) -> DataFrame:
@@ -131,6 +132,21 @@ def scenario_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.scenario_feature_profile(feats, labels)
 
 
+def match_client_server_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves whose request or position the server saw otherwise than the client sent it.
+
+    Writes the table of all matched moves first.
+    """
+    moves = concurrency.matched_moves(read_telemetry(spark, data_dir))
+    moves = write_and_reload(spark, moves, output_path(spark, "matched_moves"))
+    return moves.where(F.size("changed") > 0)
+
+
+def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of sessions that drove one robot at the same time, with their events in that time."""
+    return concurrency.concurrent_sessions(read_telemetry(spark, data_dir))
+
+
 def ingest_telemetry_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse raw log lines into typed telemetry; quarantine invalid lines.
 

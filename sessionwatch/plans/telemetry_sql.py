@@ -150,3 +150,43 @@ SELECT scenarioType, count(*) AS events, avg(obstructed::DOUBLE) AS obstructed_s
        avg(registers_changed::DOUBLE) AS mean_registers_changed, avg(response_time_log) AS mean_latency_log
 FROM f JOIN c ON f.sessionID = c.sessionID GROUP BY scenarioType
 """
+
+
+def _differ(name: str) -> str:
+    """Neither equal (nulls and NaN included) nor finite and within the logs' precision."""
+    a, b = f"client_{name}", f"server_{name}"
+    return (f"{a} IS DISTINCT FROM {b} AND NOT coalesce(isfinite({a}) AND isfinite({b}) "
+            f"AND abs({a} - {b}) <= 0.00001 * greatest(abs({a}), abs({b})), false)")
+
+
+MATCH_CLIENT_SERVER_MOVES_SQL = EVENTS_CTE + f""",
+p AS (SELECT c.seq AS client_seq, s.seq AS server_seq, c.sessionID, c.current_id,
+             c.parent_id AS client_parent_id, s.parent_id AS server_parent_id,
+             c.distance AS client_distance, s.distance AS server_distance,
+             c.direction AS client_direction, s.direction AS server_direction,
+             c.x AS client_x, s.x AS server_x, c.y AS client_y, s.y AS server_y
+      FROM e c JOIN e s ON c.point = 1 AND s.point = 3 AND c.sessionID = s.sessionID AND c.current_id = s.current_id),
+v AS (SELECT *, list_filter([
+        CASE WHEN client_parent_id IS DISTINCT FROM server_parent_id THEN 'parent_id' END,
+        CASE WHEN {_differ("distance")} THEN 'distance' END,
+        CASE WHEN {_differ("direction")} THEN 'direction' END,
+        CASE WHEN {_differ("x")} THEN 'x' END,
+        CASE WHEN {_differ("y")} THEN 'y' END], lambda n: n IS NOT NULL) AS changed FROM p)
+SELECT client_seq, server_seq, sessionID, current_id, changed, client_parent_id, server_parent_id, client_distance,
+       server_distance, client_direction, server_direction, client_x, server_x, client_y, server_y
+FROM v WHERE len(changed) > 0
+"""
+
+CONCURRENT_SESSIONS_SQL = EVENTS_CTE + """,
+t AS (SELECT log_file, sessionID, try_strptime(timestamp, '%Y%m%d-%H%M%S') AS second FROM e
+      WHERE point = 3 AND regexp_full_match(timestamp, '[0-9]{8}-[0-9]{6}')),
+s AS (SELECT log_file, sessionID, min(second) AS low, max(second) AS high FROM t WHERE second IS NOT NULL GROUP BY ALL),
+p AS (SELECT a.log_file, a.sessionID AS session_a, b.sessionID AS session_b,
+             greatest(a.low, b.low) AS overlap_start, least(a.high, b.high) AS overlap_end
+      FROM s a JOIN s b ON a.log_file = b.log_file AND a.sessionID < b.sessionID AND a.low <= b.high AND b.low <= a.high)
+SELECT p.*, (SELECT count(*) FROM t WHERE t.log_file = p.log_file AND t.sessionID = session_a
+                                      AND second BETWEEN overlap_start AND overlap_end) AS events_a,
+       (SELECT count(*) FROM t WHERE t.log_file = p.log_file AND t.sessionID = session_b
+                                 AND second BETWEEN overlap_start AND overlap_end) AS events_b
+FROM p
+"""
