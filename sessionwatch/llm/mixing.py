@@ -71,29 +71,34 @@ def _round_chunk(items: Column) -> Column:
     return F.aggregate(F.slice(items, 2, F.size(items)), F.slice(items, 1, 1), step)
 
 
-def _close_chunk(items: Column) -> Column:
-    """Settle a source's last chunk in full.
+def _balanced(rows: DataFrame, seed: int) -> DataFrame:
+    """Reverse the choice of some documents so that each source's words meet its target.
 
-    Rounding its open document leaves an error of up to half that document.
-    From the largest document down, a choice is reversed where this brings
-    the error closer to zero.
+    Only a random part of each source takes part.  In random order, documents
+    that bring the words closer are reversed as long as they fit the error.
+    One more, whose size is nearest to what is left of it, follows if it helps.
     """
-    rows = _round_chunk(items)
-    last = F.element_at(rows, -1)
-    whole = lambda row, p: row.withField("p", p)
-    error = (F.round(last["p"]) - last["p"]) * last["size"]
-    rows = F.array_sort(F.transform(rows, lambda r: whole(r, F.round(r["p"]))),
-                        lambda a, b: F.signum(b["size"] - a["size"]).cast("int"))
-
-    def step(state: Column, row: Column) -> Column:
-        after = state["error"] + (1 - 2 * row["p"]) * row["size"]
-        turn = F.abs(after) < F.abs(state["error"])
-        return F.struct(F.when(turn, after).otherwise(state["error"]).alias("error"),
-                        F.concat(state["rows"], F.array(whole(row, F.when(turn, 1 - row["p"]).otherwise(row["p"]))))
-                        .alias("rows"))
-
-    start = F.struct(error.alias("error"), F.slice(rows, 1, 0).alias("rows"))
-    return F.aggregate(rows, start, step, lambda state: state["rows"])
+    taken = F.sum((F.col("_base") + F.col("p")) * F.col("size"))
+    errors = rows.groupBy("source").agg((taken - F.max("target")).alias("_error")).withColumnRenamed("source", "_s")
+    draw = unit_hash("doc_id", F.lit(seed - 1))
+    held = F.coalesce((F.col("size") > 0) & (draw * F.col("source_size") < F.col("_spare")), F.lit(False))
+    near = (rows.where(held).withColumn("_draw", draw)
+                .join(errors, F.col("source").eqNullSafe(F.col("_s"))).drop("_s"))
+    source = Window.partitionBy("source")
+    ordered = source.orderBy("_draw", "doc_id", "size", "p")
+    gap = F.abs("_error")
+    helps = F.col("p") == F.when(F.col("_error") > 0, 1.0).otherwise(0.0)
+    fits = helps & (F.col("size") <= gap)
+    near = near.withColumn("_place", F.row_number().over(ordered)).withColumn(
+        "_sum", F.sum(F.when(fits, F.col("size")).otherwise(0)).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    near = near.withColumn("_turn", fits & (F.col("_sum") <= gap))
+    near = near.withColumn("_left", gap - F.coalesce(F.max(F.when(F.col("_turn"), F.col("_sum"))).over(source), F.lit(0)))
+    miss = F.abs(F.col("size") - F.col("_left"))
+    last = F.when(helps & ~F.col("_turn") & (miss < F.col("_left")), F.struct(miss.alias("miss"), "_place"))
+    near = near.withColumn("_last", F.min(last).over(source))
+    turned = F.col("_turn") | F.coalesce(F.col("_last._place") == F.col("_place"), F.lit(False))
+    near = near.withColumn("p", F.when(turned, 1 - F.col("p")).otherwise(F.col("p")))
+    return rows.where(~held).unionByName(near.select(*rows.columns))
 
 
 def mixed_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, seed: int = 11) -> DataFrame:
@@ -103,8 +108,9 @@ def mixed_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: in
     average: floor(t / s) copies for all, and one more for some.  Those are
     chosen by pivotal rounding in chunks of about 64; the one open document
     of each chunk goes on to the next level, until one chunk is left for each
-    source.  Documents held back for it, with several times the words of the
-    longest one, then balance what rounding long documents leaves.  The words
+    source, which is settled in full.  A random part of the source, with several
+    times the words of its longest document, then balances what rounding the
+    last document leaves.  The words
     taken thus differ from the target by half of the longest document at most,
     and by far less where short ones can make up for it.  Draws are hashes, so
     reruns agree.
@@ -120,41 +126,43 @@ def mixed_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: in
                  .join(targets, F.col("_s").eqNullSafe(F.col("source"))).drop("_s")
                  .withColumn("_base", F.floor(ratio + 1e-9))
                  .withColumn("p", F.greatest(ratio - F.col("_base"), F.lit(0.0))))
-    columns = ["source", "source_size", "target", "_base", "doc_id", "size", "p"]
+    # Enough words to make up for the longest document, whether by taking or by leaving out others.
+    rows = rows.withColumn("_spare", F.when(F.col("p") >= 1e-9, 2 * F.col("_longest") / F.greatest(
+        F.least(F.col("p"), 1 - F.col("p")), F.lit(LEAST_CHANCE))))
+    per_source = ["source", "source_size", "target", "_base", "_spare"]
+    columns = [*per_source, "doc_id", "size", "p"]
     blank = (F.col("size") == 0) | (F.col("p") < 1e-9)
     done = [rows.where(blank).select(*columns[:-1], F.lit(0.0).alias("p"))]
-    # Enough words to make up for the longest document, whether by taking or by leaving out others.
-    spare = 2 * F.col("_longest") / F.greatest(F.least(F.col("p"), 1 - F.col("p")), F.lit(LEAST_CHANCE))
-    held = unit_hash("doc_id", F.lit(seed - 1)) * F.col("source_size") < spare
     chunks = F.ceil(F.col("_docs") / CHUNK)
-    left = rows.where(~blank).withColumn("_chunks", F.when(held, 1).otherwise(chunks)).select(
+    left = rows.where(~blank).withColumn("_chunks", chunks).select(
         *columns, "_chunks", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("_chunks")).alias("_chunk"))
     most_chunks = targets.agg(F.max(chunks)).first()[0] or 0
     closing = left.where("_chunks = 1")
     level = 0
 
-    def settled(chunked: DataFrame, settle) -> DataFrame:
+    def settled(chunked: DataFrame) -> DataFrame:
         item = F.struct(unit_hash("doc_id", "size", F.lit(seed + 1 + level)).alias("u"), "doc_id", "size", "p")
-        return saved(chunked.groupBy(*columns[:4], "_chunks", "_chunk")
-                            .agg(settle(F.array_sort(F.collect_list(item))).alias("_rows")), "mix-level")
+        return saved(chunked.groupBy(*per_source, "_chunks", "_chunk")
+                            .agg(_round_chunk(F.array_sort(F.collect_list(item))).alias("_rows")), "mix-level")
 
     def whole(chunk: DataFrame) -> DataFrame:
-        return chunk.select(*columns[:4], F.inline("_rows")).select(*columns[:-1], F.round("p").alias("p"))
+        return chunk.select(*per_source, F.inline("_rows")).select(*columns[:-1], F.round("p").alias("p"))
 
     while most_chunks > 1:
-        chunk = settled(left.where("_chunks > 1"), _round_chunk)
+        chunk = settled(left.where("_chunks > 1"))
         done.append(whole(chunk.withColumn("_rows", F.slice("_rows", 1, F.size("_rows") - 1))))
         fewer = F.ceil(F.col("_chunks") / CHUNK)
-        left = (chunk.select(*columns[:4], fewer.alias("_chunks"), F.pmod("_chunk", fewer).alias("_chunk"),
+        left = (chunk.select(*per_source, fewer.alias("_chunks"), F.pmod("_chunk", fewer).alias("_chunk"),
                              F.element_at("_rows", -1).alias("_r"))
-                     .select(*columns[:4], "_r.doc_id", "_r.size", "_r.p", "_chunks", "_chunk"))
+                     .select(*per_source, "_r.doc_id", "_r.size", "_r.p", "_chunks", "_chunk"))
         closing = closing.unionByName(left.where("_chunks = 1"))
         most_chunks = -(-most_chunks // CHUNK)
         level += 1
-    done.append(whole(settled(closing, _close_chunk)))
+    done.append(whole(settled(closing)))
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)
+    out = _balanced(out, seed)
     copies = (F.col("_base") + F.col("p")).cast("long")
     return out.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
                       (copies * F.col("size")).alias("taken"))

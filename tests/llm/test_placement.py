@@ -71,6 +71,14 @@ def test_short_documents_balance_a_long_one_beside_a_large_source(spark):
         assert all(abs(taken[s] - target[s]) <= 60 for s in target), (seed, dict(taken), target)
 
 
+def test_many_short_documents_balance_a_very_long_one(spark):
+    short = spark.range(100_000).selectExpr("id AS doc_id", "'a' AS source", "repeat('w ', cast(3 + id % 40 AS int)) AS text")
+    long = spark.range(1).selectExpr("-1L AS doc_id", "'a' AS source", "repeat('w ', 1000000) AS text")
+    other = spark.range(100).selectExpr("-2 - id AS doc_id", "'b' AS source", "repeat('w ', 9000) AS text")
+    got = mixing.mixed_copies(short.union(long).union(other)).groupBy("source").agg({"taken": "sum", "target": "max"}).collect()
+    assert all(abs(taken - target) <= (3 if source == "a" else 4500) for source, taken, target in map(tuple, got)), got
+
+
 def test_surrogates_keep_identity_type_and_format(spark, nothing):
     # Names, numbers and addresses are made up for the test; the card number is a public test number.
     rows = [(1, "Mr. John Smith met Frau MEYER and Mr Smith; г-жа Анна Иванова wrote to J.Doe7@x.org, j.doe7@X.org."),
