@@ -226,14 +226,31 @@ def unscored_commands(lineage: DataFrame) -> DataFrame:
             .groupBy("class", "status", "verb").agg(F.count(F.lit(1)).alias("commands")))
 
 
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """Drop load edges that no cycle can use.
+
+    A file that nothing loads, or that loads nothing, lies on no cycle.  Its
+    edges go, which may leave others without a neighbour, until all files left
+    have both.  Without cycles nothing is left.
+    """
+    edges = edges.checkpoint()
+    before, left = None, edges.count()
+    while left and left != before:
+        loaded = edges.select(F.col("_to").alias("_from"))
+        loading = edges.select(F.col("_from").alias("_to"))
+        edges = edges.join(loaded, "_from", "left_semi").join(loading, "_to", "left_semi").checkpoint()
+        before, left = left, edges.count()
+    return edges
+
+
 def load_issues(classified: DataFrame) -> DataFrame:
     """Load lines pointing at a missing file, at their own file, or into a cycle.
 
     A load from file p to file t is on a cycle when t reaches p through ok
-    loads.  Reachability is found by joining a frontier of (load line, file)
-    pairs with the load edges until no new file is reached; each round is
-    checkpointed.  No pair is visited twice, so the frontier runs empty after as
-    many rounds as the longest load chain has files.
+    loads.  Loads outside any cycle are trimmed first, so scripts without
+    cycles need no search.  For the rest, a frontier of (load, file) pairs is
+    joined with the load edges until no new file is reached; each round is
+    checkpointed, and no pair is visited twice.
     """
     loads = classified.where((F.col("verb") == "load") & (F.col("status") == "ok")).select(
         "path", "line_no", "target")
@@ -241,26 +258,20 @@ def load_issues(classified: DataFrame) -> DataFrame:
     j = loads.join(paths, F.col("target") == F.col("_p"), "left")
     base = j.withColumn("issue", F.when(F.col("_p").isNull(), F.lit("missing"))
                         .when(F.col("target") == F.col("path"), F.lit("self"))).drop("_p")
-    edges = (loads.join(paths, F.col("target") == F.col("_p"), "left_semi")
-             .select(F.col("path").alias("_from"), F.col("target").alias("_to")).distinct())
-    # Candidates: existing, non-self loads.  Find whether target reaches path.
-    cand = base.where(F.col("issue").isNull()).select("path", "line_no", "target")
-    frontier = cand.select("path", "line_no", F.col("target").alias("_node")).distinct()
+    edges = _trimmed(base.where(F.col("issue").isNull())
+                     .select(F.col("path").alias("_from"), F.col("target").alias("_to")).distinct())
+    # Every load that is left: find whether its target reaches its file.
+    frontier = edges.select(F.col("_from").alias("path"), F.col("_to").alias("target"), F.col("_to").alias("_node"))
     visited = frontier
-    cyclic = None
-    while True:
-        hit = frontier.where(F.col("_node") == F.col("path")).select("path", "line_no")
-        cyclic = hit if cyclic is None else cyclic.unionByName(hit)
-        nxt = (frontier.where(F.col("_node") != F.col("path"))
-               .join(edges, F.col("_node") == F.col("_from"))
-               .select("path", "line_no", F.col("_to").alias("_node")).distinct()
-               .join(visited, ["path", "line_no", "_node"], "left_anti"))
-        nxt = nxt.checkpoint()
-        if nxt.isEmpty():
-            break
-        visited = visited.unionByName(nxt).checkpoint()
-        frontier = nxt
+    cyclic = frontier.where(F.lit(False)).select("path", "target")
+    while not frontier.isEmpty():
+        frontier = (frontier.where(F.col("_node") != F.col("path"))
+                    .join(edges, F.col("_node") == F.col("_from"))
+                    .select("path", "target", F.col("_to").alias("_node")).distinct()
+                    .join(visited, ["path", "target", "_node"], "left_anti")).checkpoint()
+        cyclic = cyclic.unionByName(frontier.where(F.col("_node") == F.col("path")).select("path", "target"))
+        visited = visited.unionByName(frontier).checkpoint()
     cyc = cyclic.distinct().withColumn("_cyc", F.lit(True))
-    out = base.join(cyc, ["path", "line_no"], "left")
+    out = base.join(cyc, ["path", "target"], "left")
     issue = F.coalesce(F.col("issue"), F.when(F.col("_cyc"), F.lit("cycle")))
     return out.select("path", "line_no", "target", issue.alias("issue")).where(F.col("issue").isNotNull())

@@ -64,6 +64,36 @@ def scenario_summary(labelled: DataFrame, group_cols=("model", "scenarioType"))
         (F.avg(_flagged().cast("double")) * 100.0).alias("anomaly_rate"))
 
 
+MOMENTS_SCHEMA = ("model int, scenarioType string, commands long, rows long, flagged long, "
+                  "finite long, mean double, squares double")
+
+
+def scenario_moments(labelled: DataFrame) -> DataFrame:
+    """What ``scenario_summary`` needs of a part of the scores, so that parts can be merged."""
+    score = _finite_score()
+    return labelled.groupBy("model", "scenarioType").agg(
+        F.count("command_id").alias("commands"), F.count(F.lit(1)).alias("rows"),
+        F.sum(_flagged().cast("long")).alias("flagged"), F.count(score).alias("finite"),
+        F.avg(score).alias("mean"), (F.var_pop(score) * F.count(score)).alias("squares"))
+
+
+def merged_moments(parts: DataFrame) -> DataFrame:
+    """One row of moments for each model and class; squares are taken around the common mean."""
+    group = Window.partitionBy("model", "scenarioType")
+    common = F.sum(F.col("finite") * F.col("mean")).over(group) / F.nullif(F.sum("finite").over(group), F.lit(0))
+    away = F.col("mean") - F.col("_common")
+    return parts.withColumn("_common", common).groupBy("model", "scenarioType").agg(
+        *[F.sum(c).alias(c) for c in ("commands", "rows", "flagged", "finite")], F.max("_common").alias("mean"),
+        F.sum(F.col("squares") + F.col("finite") * away * away).alias("squares"))
+
+
+def summary_of_moments(moments: DataFrame) -> DataFrame:
+    """The columns of ``scenario_summary``."""
+    deviation = F.when(F.col("finite") > 1, F.sqrt(F.col("squares") / (F.col("finite") - 1)))
+    return moments.select("model", "scenarioType", "commands", F.col("mean").alias("mean_score"),
+                          deviation.alias("std_score"), (F.col("flagged") / F.col("rows") * 100.0).alias("anomaly_rate"))
+
+
 def confusion_counts(labelled: DataFrame, group_cols=("model",)) -> DataFrame:
     """tn, fp, fn, tp per group; a null verdict predicts 0."""
     truth, pred = F.col("true_anomaly"), _flagged()

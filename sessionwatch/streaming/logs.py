@@ -40,6 +40,12 @@ def completed_runs(spark: SparkSession, store: str) -> dict[int, str]:
     return {r.run: r.folder for r in spark.read.schema(PROGRESS_SCHEMA).parquet(path).collect()}
 
 
+def complete_run(spark: SparkSession, store: str, run: int, folder: str) -> None:
+    """Make what a run wrote visible, by one new file."""
+    (spark.createDataFrame([(run, folder)], PROGRESS_SCHEMA).coalesce(1)
+          .write.mode("append").parquet(os.path.join(store, "progress")))
+
+
 def stored_lines(spark: SparkSession, store: str) -> DataFrame:
     """Valid and invalid lines of all completed runs."""
     folders = completed_runs(spark, store).values()
@@ -80,8 +86,7 @@ def add_lines(lines: DataFrame, run: int, store: str) -> None:
         new.write.partitionBy("bucket").parquet(os.path.join(store, "runs", folder))
     finally:
         parsed.unpersist()
-    (spark.createDataFrame([(run, folder)], PROGRESS_SCHEMA).coalesce(1)
-          .write.mode("append").parquet(os.path.join(store, "progress")))
+    complete_run(spark, store, run, folder)
 
 
 def ingest_new_logs(spark: SparkSession, landing: str, store: str) -> None:

@@ -159,6 +159,31 @@ def test_missing_self_and_cyclic_loads(spark):
     assert lineage[-1]["verb"] == "q"
 
 
+def test_load_cycles_equal_a_search_from_every_file(spark):
+    # Made-up scripts: random loads among 40 files, a chain of 12 into them, and one out of them.
+    import random
+    draw = random.Random(5)
+    edges = [(draw.randrange(40), draw.randrange(40)) for _ in range(48)]
+    edges += [(i, i + 1) for i in range(100, 112)] + [(112, 3), (7, 200), (200, 201)]
+    edges += edges[:5]
+    name = "/s/x/{}.txt".format
+    files = {x for e in edges for x in e}
+    lines = [(name(a), i, f"load {name(b)}") for i, (a, b) in enumerate(edges)] + [(name(f), 900, "move 1 1") for f in files]
+
+    def reaches(start, goal):
+        seen, todo = set(), [start]
+        while todo:
+            at = todo.pop()
+            if at not in seen:
+                seen.add(at)
+                todo += [b for a, b in edges if a == at]
+        return goal in seen
+
+    want = {(name(a), i, "self" if a == b else "cycle") for i, (a, b) in enumerate(edges) if reaches(b, a)}
+    got = K.load_issues(K.classify_lines(spark.createDataFrame(lines, schemas.SCRIPTS))).collect()
+    assert len(want) > 5 and {(r["path"], r["line_no"], r["issue"]) for r in got} == want and len(got) == len(want)
+
+
 def test_classify_numbers(spark):
     lines = ["move 1e999 0", "move 1d 0", "move 0x10 0", "move +.5 -2.", "MOVE 1 1", "load", "\t  ", "jump 1",
              "move 3 1\r", "move １ 1"]
