@@ -156,20 +156,21 @@ def fit(texts: list[bytes], labels: list[str], size: int = 8, length: int = 64,
 
 
 def train(labelled: DataFrame, most_texts: int = 300, pieces: int = 4, piece_chars: int = 200) -> LanguageModel | None:
-    """Fit on ``labelled`` (text, lang): at most ``most_texts`` texts of each language, chosen by hash.
+    """Fit on ``labelled`` (doc_id, text, lang): at most ``most_texts`` texts of each language, chosen by a hash of the id.
 
     Of each text, ``pieces`` passages from anywhere in it are read, so the
-    sample has a fixed largest size.  Rows without language or letters are
-    left out.  Without any row there is no model (None).
+    sample has a fixed largest size.  They are cut before the choice, so no
+    whole text is shuffled.  Rows without language or letters are left out.
+    Repeated texts count as often as they occur.  Without any row there is no
+    model (None).
     """
-    order = Window.partitionBy("lang").orderBy("_u", "text")
-    place = lambda i: (unit_hash("text", F.lit(i)) * F.greatest(F.length("text") - piece_chars + 1, F.lit(1)) + 1).cast("int")
-    rows = (labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-                    .withColumn("_u", F.xxhash64("text")).withColumn("_n", F.row_number().over(order))
-                    .where(F.col("_n") <= most_texts)
-                    .select("lang", F.explode(F.array(*(F.substring("text", place(i), F.lit(piece_chars))
-                                                        for i in range(pieces)))).alias("piece"))
-                    .orderBy("lang", "piece").collect())
+    order = Window.partitionBy("lang").orderBy("_u", "pieces")
+    place = lambda i: (unit_hash("doc_id", F.lit(i)) * F.greatest(F.length("text") - piece_chars + 1, F.lit(1)) + 1).cast("int")
+    rows = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+                    .select("lang", F.xxhash64("doc_id").alias("_u"), F.array(
+                        *(F.substring("text", place(i), F.lit(piece_chars)) for i in range(pieces))).alias("pieces"))
+                    .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= most_texts)
+                    .select("lang", F.explode("pieces").alias("piece")).orderBy("lang", "piece").collect())
     return fit([r["piece"].encode() for r in rows], [r["lang"] for r in rows]) if rows else None
 
 

@@ -63,6 +63,15 @@ def test_languages_of_held_out_documents(spark, small_dir, nothing):
     assert language.train(nothing) is None and language.identify(nothing, model).count() == 0
 
 
+def test_one_text_does_not_fill_the_language_sample(spark, monkeypatch):
+    # Made-up rows: half are copies of one text; the sample must hold others in about that share.
+    rows = [(i, "one text again" if i % 2 else f"text {i} alone", "en") for i in range(2000)]
+    seen = []
+    monkeypatch.setattr(language, "fit", lambda texts, labels: seen.extend(texts))
+    language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_texts=200, pieces=1)
+    assert len(seen) == 200 and 60 < len(set(seen)) < 141
+
+
 def test_quality_of_held_out_documents(spark, small_dir, nothing):
     docs = documents(spark, small_dir.replace("sf0.001", "sf0.01"))
     labels = spark.read.parquet(os.path.join(small_dir.replace("sf0.001", "sf0.01"), "labels.parquet"))
