@@ -1,6 +1,8 @@
 """Input importance, live against offline verdicts, and exported training sets; all rows are made up."""
 
+import glob
 import math
+import os
 import random
 
 import numpy as np
@@ -11,6 +13,7 @@ from sessionwatch.operators import agreement, importance, training_sets
 from sessionwatch.operators.detection import Detector
 from sessionwatch.operators.network import Layer
 from sessionwatch.operators.scaling import Profile
+from sessionwatch.session import work_root
 
 
 def auc(values, labels):
@@ -39,6 +42,25 @@ def test_input_importance_counts_every_pair(spark):
     assert got[5, 0].auc_without != got[5, 2].auc_without
 
 
+def test_auc_over_many_ranges_of_values(spark, monkeypatch):
+    rng = random.Random(2)
+    monkeypatch.setattr(importance, "VALUES_PER_TASK", 100)
+    zero = Layer(np.zeros((2, 2)), np.zeros(2), "linear")
+    detectors = {5: Detector(5, 2, Profile(5, ["x", "y"], [False, False], [None] * 2, [None] * 2), [zero], 1.0)}
+    rows = [dict(seq=i, sessionID=f"s{i % 5}", x=rng.random(), y=float(rng.randrange(3))) for i in range(400)]
+    labels = spark.createDataFrame([(f"s{i}", i % 2) for i in range(5)], "sessionID string, true_anomaly int")
+    tables = os.path.join(work_root(spark).removeprefix("file:"), "tables")
+    before = set(glob.glob(f"{tables}/*/*"))
+    got = {r.position: r for r in importance.input_importance(spark, telemetry(spark, rows), labels, detectors).collect()}
+    truth = [i % 5 % 2 for i in range(400)]
+    assert got[0].auc_alone == pytest.approx(auc([r["x"] ** 2 for r in rows], truth))
+    assert got[1].auc_alone == pytest.approx(auc([r["y"] ** 2 for r in rows], truth))
+    assert got[0].auc_all == pytest.approx(auc([r["x"] ** 2 + r["y"] ** 2 for r in rows], truth))
+    # What is stored has a row for each event, not for each of its values.
+    stored = set(glob.glob(f"{tables}/*/*")) - before
+    assert [spark.read.parquet(x).count() for x in stored] == [400]
+
+
 def test_live_and_offline_verdicts(spark):
     nan = float("nan")
     live = [(1, "s", 1, 2.0, 1), (1, "s", 1, 2.0, 1), (1, "s", 2, 1.0, None), (1, "s", 3, nan, 1), (1, "t", 9, 1.0, 1),
