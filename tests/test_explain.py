@@ -64,6 +64,16 @@ def test_networks_without_layers_are_refused():
         check_network(1, [], 4)
 
 
+def test_a_batch_writes_only_the_sessions_it_touches(spark, tmp_path):
+    store = str(tmp_path / "store")
+    # Made-up sessions, more than there are buckets.
+    assert incremental.upsert_batch(spark, telemetry(spark, [dict(seq=i, sessionID=f"s{i % 600}") for i in range(1200)]), store)
+    later = [dict(seq=2000 + i, sessionID=f"s{i}", arrival_ts=dt.datetime(2026, 5, 5)) for i in range(0, 600, 60)]
+    assert incremental.upsert_batch(spark, telemetry(spark, later), store)
+    assert spark.read.parquet(f"{store}/features/version=2").count() == 30
+    assert incremental.current_features(spark, store).count() == 1210
+
+
 def test_the_feature_store_rewrites_only_touched_buckets(spark, tmp_path):
     first = [dict(seq=i, sessionID=f"s{i % 9}") for i in range(27)]
     later = [dict(seq=40, sessionID="s3", current_id=99, arrival_ts=dt.datetime(2026, 5, 5))]
